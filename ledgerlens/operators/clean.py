@@ -95,7 +95,12 @@ def clean_sales(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
 
     Negative lines are returns and stay.
     """
-    df = dedupe_parsed(raw, SALES_SPEC, "sales_hist", number_type)
+    return derive_sales(parse_export(raw, SALES_SPEC, "sales_hist", number_type).distinct())
+
+
+def derive_sales(parsed: DataFrame) -> DataFrame:
+    """Cut parsed sales timestamps to dates and add the hierarchy, month, cost and margin columns."""
+    df = _dates_to_calendar(parsed, SALES_SPEC)
     family = product_family("item_category", "item_group")
     cogs = (F.col("quantity") * F.col("moving_avg_cost")).cast(WIDE_MONEY)
     return df.withColumns({

@@ -15,7 +15,9 @@ from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
 from ledgerlens.sources.exports import load_exports as _load_exports
 from ledgerlens.sources.exports import read_all_exports, read_export
+from ledgerlens.plans import batch
 from ledgerlens.sources.headers import header_report
+from ledgerlens.streaming import sales_stream
 
 
 def fact(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -287,3 +289,33 @@ def forecast_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def forecast_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_preview(forecast_results(spark, source_dir))
+
+
+# Batch run, publishing and streaming
+
+def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.clean_all(spark, source_dir)
+
+
+def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.reporting_tables(spark, source_dir)
+
+
+def export_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.export_layers(spark, source_dir)
+
+
+def dashboard_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.dashboard_bundle(spark, source_dir)
+
+
+def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.sql_views(spark, source_dir)
+
+
+def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.run_all_reports(spark, source_dir)
+
+
+def sales_stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales_stream.sales_stream_monthly_summary(spark, source_dir)

@@ -94,6 +94,11 @@ def read_export(spark: SparkSession, source_dir: str, dataset: str, fmt: str = "
     except AnalysisException as exc:
         raise MissingExportError(f"export {spec.table!r} not found at {path}") from exc
     check_required(df, spec)
+    return as_text(df)
+
+
+def as_text(df: DataFrame) -> DataFrame:
+    """Every cell as text with spreadsheet null tokens as null; position columns keep their types."""
     cols = []
     for field in df.schema.fields:
         name = field.name
