@@ -50,10 +50,9 @@ def sales_period(fact_sales: DataFrame, default_days: int = DEFAULT_PERIOD_DAYS)
         dsum("total_idr").alias("revenue_idr"),
         dsum("cogs_idr", SUM8).alias("cogs_idr"),
     )
-    days = F.coalesce(
-        F.greatest(F.datediff("period_end", "period_start") + F.lit(1), F.lit(1)),
-        F.lit(default_days),
-    )
+    # ``greatest`` skips nulls, so the no-dates default must be chosen explicitly.
+    days = F.when(F.col("period_end").isNull(), F.lit(default_days)).otherwise(
+        F.greatest(F.datediff("period_end", "period_start") + F.lit(1), F.lit(1)))
     return agg.select("period_start", "period_end", days.cast("int").alias("period_days"), "revenue_idr", "cogs_idr")
 
 

@@ -221,7 +221,7 @@ UNION ALL
 
 _PERIOD = f"""
 SELECT min(inv_date) AS period_start, max(inv_date) AS period_end,
-  CAST(coalesce(greatest(max(inv_date) - min(inv_date) + 1, 1), 365) AS INTEGER) AS period_days,
+  CAST(CASE WHEN max(inv_date) IS NULL THEN 365 ELSE greatest(max(inv_date) - min(inv_date) + 1, 1) END AS INTEGER) AS period_days,
   {dsum('total_idr')} AS revenue_idr, {dsum('cogs_idr', 8)} AS cogs_idr
 FROM fact_sales
 """
