@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import WHITESPACE_CLASS
+from ledgerlens.functions.text import remove_whitespace
 
 # The five standard aging buckets, in their sort order.
 BUCKETS = ("Current", "1-30", "31-60", "61-90", "90+")
@@ -53,7 +53,7 @@ def _alias_map() -> Column:
 def aging_label_key(label: Column | str) -> Column:
     """Lookup key of a label: lower case, no white space, no ``days``."""
     lowered = F.lower(_col(label))
-    return F.replace(F.regexp_replace(lowered, WHITESPACE_CLASS, ""), F.lit("days"), F.lit(""))
+    return F.replace(remove_whitespace(lowered), F.lit("days"), F.lit(""))
 
 
 def normalize_aging_label(label: Column | str) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import WHITESPACE_CLASS, clean_text
+from ledgerlens.functions.text import WHITESPACE_CHARS, clean_text
 
 MONEY_TYPE = "decimal(18,4)"
 
@@ -33,6 +33,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip_number(c: Column | str) -> Column:
+    """Remove commas (always thousands separators) and every white-space character."""
+    return F.translate(_col(c), "," + WHITESPACE_CHARS, "")
+
+
+def number_from_stripped(s: Column | str, data_type: str = MONEY_TYPE) -> Column:
+    """Cast a stripped plain or exponent decimal, rounding half up; anything else is null."""
+    s = _col(s)
+    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(data_type)).otherwise(F.lit(None).cast(data_type))
+
+
 def parse_number(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
     """Read a messy numeric cell as a decimal.
 
@@ -41,18 +52,18 @@ def parse_number(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
     Anything else, such as ``(5)``, ``5-``, ``12d``, ``NaN`` or ``#VALUE!``, and any
     value too large for the type, becomes null.
     """
-    s = F.regexp_replace(_col(c), f"[,]|{WHITESPACE_CLASS}", "")
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(data_type)).otherwise(F.lit(None).cast(data_type))
+    return number_from_stripped(strip_number(c), data_type)
 
 
-def parse_datetime(c: Column | str) -> Column:
-    """Read a messy date cell as a zone-less timestamp (time of day kept).
+def datetime_from_clean(s: Column | str) -> Column:
+    """Read cleaned date text (trimmed, null tokens removed) as a zone-less timestamp.
 
     In order: a number in [1, 80000] is an Excel serial; an ISO date or date-time;
     ``M/d/yyyy``; ``yyyyMMdd``.  Anything else, impossible calendar dates included,
-    is null.
+    is null.  ``s`` should be a column reference: the expression refers to it many
+    times.
     """
-    s = clean_text(c)
+    s = _col(s)
     serial = s.try_cast("decimal(22,10)")
     is_serial = s.rlike(NUMBER_PATTERN) & serial.between(SERIAL_MIN, SERIAL_MAX)
     serial_ts = F.timestamp_add(
@@ -81,6 +92,11 @@ def parse_datetime(c: Column | str) -> Column:
     )
 
 
+def parse_datetime(c: Column | str) -> Column:
+    """Read a messy date cell as a zone-less timestamp (time of day kept); see ``datetime_from_clean``."""
+    return datetime_from_clean(clean_text(c))
+
+
 def to_calendar_date(c: Column | str) -> Column:
     """Drop the time of day of a zone-less timestamp."""
     return _col(c).cast("date")

@@ -10,15 +10,21 @@ near their originals before the exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.aging import aging_bucket
 from ledgerlens.functions.arith import day_difference, safe_divide
 from ledgerlens.functions.headers import standardize_columns
 from ledgerlens.functions.hierarchy import month_start, product_family, product_line
-from ledgerlens.functions.parsing import MONEY_TYPE, parse_datetime, parse_number, to_calendar_date
-from ledgerlens.functions.text import clean_text
+from ledgerlens.functions.parsing import (
+    MONEY_TYPE,
+    datetime_from_clean,
+    number_from_stripped,
+    strip_number,
+    to_calendar_date,
+)
+from ledgerlens.functions.text import null_text_tokens, strip_whitespace
 
 TEXT, NUMBER, DATE = "text", "number", "date"
 
@@ -60,23 +66,24 @@ AGING_SPEC = (
 WIDE_MONEY = "decimal(38,8)"
 
 
-def _parser(kind: str, name: str, number_type: str) -> Column:
-    c = F.col(name)
-    if kind == TEXT:
-        return clean_text(c)
-    if kind == NUMBER:
-        return parse_number(c, number_type)
-    if kind == DATE:
-        return parse_datetime(c)
-    raise ValueError(kind)
-
-
 def parse_export(raw: DataFrame, spec, table: str, number_type: str = MONEY_TYPE, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Normalize headers and parse the declared columns; dates keep their time of day."""
+    """Normalize headers and parse the declared columns; dates keep their time of day.
+
+    Three projections, so each regular expression runs once per cell and the
+    later steps refer to plain columns: strip white space (and commas in
+    numbers), then null the empty tokens and cast numbers, then read dates.
+    Catalyst keeps the projections apart because the stripped values are
+    referenced several times.
+    """
     df = standardize_columns(raw, table)
-    cols = [F.col(c) for c in keep]
-    cols += [_parser(kind, name, number_type).alias(name) for name, kind in spec]
-    return df.select(*cols)
+    kept = [F.col(c) for c in keep]
+    stripped = df.select(*kept, *[
+        (strip_number(name) if kind == NUMBER else strip_whitespace(name)).alias(name) for name, kind in spec])
+    typed = stripped.select(*kept, *[
+        (number_from_stripped(name, number_type) if kind == NUMBER else null_text_tokens(name)).alias(name)
+        for name, kind in spec])
+    return typed.select(*kept, *[
+        (datetime_from_clean(name) if kind == DATE else F.col(name)).alias(name) for name, kind in spec])
 
 
 def _dates_to_calendar(df: DataFrame, spec) -> DataFrame:

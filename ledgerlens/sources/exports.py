@@ -94,7 +94,22 @@ def read_export(spark: SparkSession, source_dir: str, dataset: str, fmt: str = "
     except AnalysisException as exc:
         raise MissingExportError(f"export {spec.table!r} not found at {path}") from exc
     check_required(df, spec)
-    return as_text(df)
+    return as_text(spread_narrow_scan(df))
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the session has cores.
+
+    Parsing is CPU work done right after the scan.  A large export arrives in
+    many files or row groups and already parses on every core; a single
+    one-row-group file would parse in one task, so its rows are dealt
+    round-robin to as many tasks as there are cores first.  Only the split count
+    is looked at; no data is read to decide.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def as_text(df: DataFrame) -> DataFrame:
