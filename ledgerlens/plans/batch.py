@@ -146,7 +146,7 @@ def build_results(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     results = build_reports(facts)
     results["working_capital_kpis"] = kpis.working_capital_kpis(
         facts["fact_sales"], facts["fact_inventory"], facts["fact_ar"], facts["fact_ap"])
-    results["forecast_results"] = forecast.build_forecast(results["monthly_product_sales"])["results"]
+    results["forecast_results"] = forecast.build_forecast(results["monthly_product_sales"].checkpoint())["results"]
     results["data_quality_report"] = quality.data_quality_report({n: facts[n] for n in CLEANED_NAMES if n in facts})
     return results
 

@@ -16,6 +16,7 @@ from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purcha
 from ledgerlens.sources.exports import load_exports as _load_exports
 from ledgerlens.sources.exports import read_all_exports, read_export
 from ledgerlens.plans import batch
+from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.headers import header_report
 from ledgerlens.streaming import sales_stream
 
@@ -248,7 +249,11 @@ def top_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
 # Demand forecast
 
 def _forecast(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return forecast.build_forecast(sales.monthly_product_sales(clean_sales(spark, source_dir)))
+    # The monthly report is small (company x month x line) and feeds every forecast
+    # stage, so its lineage is cut once with a reliable checkpoint.
+    checkpoint_root(spark)
+    monthly = sales.monthly_product_sales(clean_sales(spark, source_dir)).checkpoint()
+    return forecast.build_forecast(monthly)
 
 
 def forecast_series_selection(spark: SparkSession, source_dir: str) -> DataFrame:

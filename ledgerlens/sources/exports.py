@@ -102,13 +102,14 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
     Parsing is CPU work done right after the scan.  A large export arrives in
     many files or row groups and already parses on every core; a single
-    one-row-group file would parse in one task, so its rows are dealt
-    round-robin to as many tasks as there are cores first.  Only the split count
-    is looked at; no data is read to decide.
+    one-row-group file would parse in one task, so its rows are hashed on all
+    columns to as many tasks as there are cores first (deterministic on retry,
+    and unlike round-robin it needs no sort).  Only the split count is looked
+    at; no data is read to decide.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
     return df
 
 
