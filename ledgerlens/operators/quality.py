@@ -119,9 +119,12 @@ def _table_check_columns(df: DataFrame, table: str, spec: TableChecks) -> list[t
     return checks
 
 
-def table_checks(df: DataFrame, table: str, spec: TableChecks) -> DataFrame:
-    """All checks of one cleaned table as report rows (with an internal ``kind`` column)."""
-    checks = _table_check_columns(df, table, spec)
+def table_checks(df: DataFrame, table: str, spec: TableChecks, kinds: tuple[str, ...] | None = None) -> DataFrame:
+    """The checks of one cleaned table as report rows (with an internal ``kind`` column).
+
+    With ``kinds``, only those kinds of checks are computed at all.
+    """
+    checks = [c for c in _table_check_columns(df, table, spec) if kinds is None or c[0] in kinds]
     aggs = [F.count(F.lit(1)).alias("records_checked")]
     aggs += [count.alias(f"c{i}") for i, (_, _, count, _, _) in enumerate(checks)]
     counts = df.agg(*aggs)
@@ -130,10 +133,14 @@ def table_checks(df: DataFrame, table: str, spec: TableChecks) -> DataFrame:
                  F.col(f"c{i}").cast("long").alias("issue_count"), F.lit(details).alias("details"))
         for i, (kind, name, _, details, severity) in enumerate(checks)
     ]
-    rows = counts.select(F.col("records_checked").cast("long").alias("records_checked"), F.inline(F.array(*structs)))
-    rows = rows.where((F.col("kind") != F.lit(MISSING)) | (F.col("issue_count") > 0))
+    rows = None
+    if structs:
+        rows = counts.select(F.col("records_checked").cast("long").alias("records_checked"), F.inline(F.array(*structs)))
+        rows = rows.where((F.col("kind") != F.lit(MISSING)) | (F.col("issue_count") > 0))
     present = [k for k in spec.keys if k in df.columns]
-    if present:
+    if kinds is not None and DUPLICATE not in kinds:
+        dup_row = None
+    elif present:
         dup = (
             df.groupBy(*present).count()
             .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("long").alias("issue_count"))
@@ -149,7 +156,8 @@ def table_checks(df: DataFrame, table: str, spec: TableChecks) -> DataFrame:
             F.lit("duplicate_key_check").alias("check_name"), F.lit("low").alias("severity"),
             F.lit(0).cast("long").alias("issue_count"), F.lit("No key column present; nothing to compare.").alias("details"),
         )
-    out = rows.unionByName(dup_row)
+    parts = [p for p in (rows, dup_row) if p is not None]
+    out = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return out.select(
         F.lit(table).alias("table_name"), "check_name", "severity",
         check_status(F.col("issue_count"), F.col("severity")).alias("status"),
@@ -176,14 +184,12 @@ def quality_checks(cleaned: dict[str, DataFrame], checks: dict[str, TableChecks]
                    kinds: tuple[str, ...] | None = None) -> DataFrame | None:
     """Union of the checks of every cleaned table, optionally only some kinds; ``kind`` kept."""
     checks = DEFAULT_CHECKS if checks is None else checks
-    parts = [table_checks(df, name, checks.get(name, TableChecks())) for name, df in cleaned.items()]
+    parts = [table_checks(df, name, checks.get(name, TableChecks()), kinds) for name, df in cleaned.items()]
     if not parts:
         return None
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    if kinds is not None:
-        out = out.where(F.col("kind").isin(*kinds))
     return out
 
 
