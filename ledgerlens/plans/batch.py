@@ -12,6 +12,7 @@ the same files' content as an uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,19 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
+# Independent writes are submitted together so small tables do not wait on each other;
+# Spark runs jobs from several threads side by side.
+WRITE_THREADS = 4
+
+
+def write_tables(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> None:
+    """Write each frame to ``folder/<name>``, several at a time; any failure is raised."""
+    with ThreadPoolExecutor(max_workers=WRITE_THREADS) as pool:
+        futures = [pool.submit(write_table, df, f"{folder}/{name}", fmt) for name, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
@@ -106,12 +120,8 @@ def write_cleaned_layer(spark: SparkSession, raw: dict[str, DataFrame], output_r
                         fmt: str = "parquet") -> dict[str, DataFrame]:
     """Clean every export, write it to ``processed/`` and return the tables read back."""
     cleaned = clean.clean_exports(raw)
-    out = {}
-    for name, df in cleaned.items():
-        path = f"{output_root}/{PROCESSED}/{name}"
-        write_table(df, path, fmt)
-        out[name] = read_table(spark, path, fmt)
-    return out
+    write_tables(cleaned, f"{output_root}/{PROCESSED}", fmt)
+    return {name: read_table(spark, f"{output_root}/{PROCESSED}/{name}", fmt) for name in cleaned}
 
 
 def checkpointed_facts(spark: SparkSession, raw: dict[str, DataFrame], names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -177,11 +187,8 @@ def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 def _export(spark: SparkSession, raw: dict[str, DataFrame], root: str, fmt: str) -> tuple[dict, dict]:
     facts = write_cleaned_layer(spark, raw, root, fmt if fmt == "parquet" else "parquet")
     results = build_results(facts)
-    written = {}
-    for name in RESULT_NAMES:
-        path = f"{root}/{TABLES}/{name}"
-        write_table(results[name], path, fmt)
-        written[name] = read_table(spark, path, fmt)
+    write_tables({name: results[name] for name in RESULT_NAMES}, f"{root}/{TABLES}", fmt)
+    written = {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt) for name in RESULT_NAMES}
     return facts, written
 
 
@@ -199,11 +206,8 @@ def publish_dashboard(spark: SparkSession, results: dict[str, DataFrame], root:
     """Write the nine dashboard datasets, one folder per sheet name, and list them."""
     sources = dict(results)
     sources["executive_summary"] = kpis.executive_summary(results["working_capital_kpis"])
-    frames = []
-    for sheet, source in DASHBOARD_SHEETS:
-        path = f"{root}/{DASHBOARD}/{sheet}"
-        write_table(sources[source], path, fmt)
-        frames.append(read_table(spark, path, fmt))
+    write_tables({sheet: sources[source] for sheet, source in DASHBOARD_SHEETS}, f"{root}/{DASHBOARD}", fmt)
+    frames = [read_table(spark, f"{root}/{DASHBOARD}/{sheet}", fmt) for sheet, _ in DASHBOARD_SHEETS]
     return _counts(list(DASHBOARD_SHEETS), ("sheet_name", "source_query"), frames)
 
 
