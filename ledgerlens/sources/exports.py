@@ -115,15 +115,12 @@ def spread_narrow_scan(df: DataFrame) -> DataFrame:
 
 def as_text(df: DataFrame) -> DataFrame:
     """Every cell as text with spreadsheet null tokens as null; position columns keep their types."""
-    cols = []
-    for field in df.schema.fields:
-        name = field.name
-        if name == "source_row":
-            cols.append(F.col(name).cast(T.LongType()).alias(name))
-        elif name == "source_file":
-            cols.append(F.col(name).cast(T.StringType()).alias(name))
-        else:
-            cols.append(sheet_null(F.col(f"`{name}`").cast(T.StringType())).alias(name))
+    types = dict(zip(POSITION_COLUMNS, (T.LongType(), T.StringType())))
+    cols = [
+        F.col(f"`{f.name}`").cast(types[f.name]).alias(f.name) if f.name in types
+        else sheet_null(F.col(f"`{f.name}`").cast(T.StringType())).alias(f.name)
+        for f in df.schema.fields
+    ]
     return df.select(*cols)
 
 
