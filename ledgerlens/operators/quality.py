@@ -223,3 +223,35 @@ def top_quality_issues(report: DataFrame, n: int = 25) -> DataFrame:
     rank = F.when(F.col("status") == "FAIL", 0).when(F.col("status") == "WARN", 1).otherwise(2)
     return report.orderBy(rank, F.col("issue_count").desc(), F.col("table_name").asc(),
                           F.col("check_name").asc()).limit(n)
+
+
+def item_master_coverage(facts: dict[str, DataFrame], dim_product: DataFrame) -> DataFrame:
+    """Per fact table and company: items and lines, and how many have no product-master row.
+
+    Lines are first reduced to one row per (company, item) with map-side
+    combining, so a hot item costs one row per task; the anti-join against the
+    product dimension then runs on distinct items only.  The dimension grows
+    with the data, so the join strategy is left to Spark's size check.
+    A null item code counts as an item without a master row.
+    """
+    keys = dim_product.select(F.col("company").alias("_m_company"), F.col("item_code").alias("_m_item")).distinct()
+    parts = []
+    for table, fact in facts.items():
+        items = fact.groupBy("company", "item_code").agg(F.count(F.lit(1)).alias("lines"))
+        missing = items.join(
+            keys, items["company"].eqNullSafe(keys["_m_company"]) & (items["item_code"] == keys["_m_item"]),
+            "left_anti")
+        parts.append((table, items, missing))
+    out = None
+    for table, items, missing in parts:
+        have = items.groupBy("company").agg(F.count(F.lit(1)).alias("items"), F.sum("lines").alias("lines"))
+        lack = missing.groupBy("company").agg(F.count(F.lit(1)).alias("items_without_master"),
+                                              F.sum("lines").alias("lines_without_master"))
+        one = (have.join(lack, have["company"].eqNullSafe(lack["company"]), "left")
+               .select(F.lit(table).alias("table_name"), have["company"],
+                       have["items"].cast("long").alias("items"),
+                       F.coalesce(lack["items_without_master"], F.lit(0)).cast("long").alias("items_without_master"),
+                       have["lines"].cast("long").alias("lines"),
+                       F.coalesce(lack["lines_without_master"], F.lit(0)).cast("long").alias("lines_without_master")))
+        out = one if out is None else out.unionByName(one)
+    return out.orderBy("table_name", F.col("company").asc_nulls_last())

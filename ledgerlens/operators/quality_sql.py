@@ -130,3 +130,23 @@ def _dup_row(table: str) -> str:
 
 
 DQ_DUPLICATE_KEYS_SQL = _union([_dup_row(t) for t in KEYS], list(KEYS))
+
+
+def _coverage(table: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, i.company, CAST(count(*) AS BIGINT) AS items,
+  CAST(count(*) FILTER (WHERE m.company IS NULL AND m.item_code IS NULL) AS BIGINT) AS items_without_master,
+  CAST(sum(i.lines) AS BIGINT) AS lines,
+  CAST(coalesce(sum(i.lines) FILTER (WHERE m.company IS NULL AND m.item_code IS NULL), 0) AS BIGINT) AS lines_without_master
+FROM (SELECT company, item_code, count(*) AS lines FROM {table} GROUP BY ALL) AS i
+LEFT JOIN (SELECT DISTINCT company, item_code FROM dim_product) AS m
+  ON i.company IS NOT DISTINCT FROM m.company AND i.item_code = m.item_code
+GROUP BY i.company
+"""
+
+
+ITEM_MASTER_COVERAGE_SQL = (
+    f"WITH {FACT_SALES_CTE}, {FACT_PURCHASES_CTE}, {FACT_INVENTORY_CTE}, {DIM_PRODUCT_CTE}\n"
+    + "\nUNION ALL\n".join(_coverage(t) for t in ("fact_sales", "fact_purchases", "fact_inventory"))
+    + "\nORDER BY table_name, company NULLS LAST"
+)

@@ -324,3 +324,8 @@ def run_all_reports(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales_stream.sales_stream_monthly_summary(spark, source_dir)
+
+
+def item_master_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    facts = {t: fact(spark, source_dir, t) for t in ("fact_sales", "fact_purchases", "fact_inventory")}
+    return quality.item_master_coverage(facts, fact(spark, source_dir, "dim_product"))

@@ -47,6 +47,7 @@ CASES = {
     "forecast_series_selection": forecast_sql.FORECAST_SERIES_SELECTION_SQL,
     "demand_history_fill": forecast_sql.DEMAND_HISTORY_FILL_SQL,
     "trailing_average_forecast": forecast_sql.TRAILING_AVERAGE_FORECAST_SQL,
+    "item_master_coverage": quality_sql.ITEM_MASTER_COVERAGE_SQL,
 }
 
 # Ordered results whose row order is part of what they return.
