@@ -32,6 +32,10 @@ from ledgerlens.operators.sales import monthly_sales_summary
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.exports import EXPORTS, as_text
 
+# Version of the stored-line and summary layout; a release that changes parsing or
+# the layout bumps it so it does not resume from state written by older code.
+STATE_VERSION = "v1"
+
 LINE_COLUMNS = [name for name, _ in SALES_SPEC]
 SUMMARY_COLUMNS = [
     "company", "month", "quantity_sold", "revenue_usd", "revenue_idr", "cogs_idr", "gross_profit_idr",
@@ -126,5 +130,5 @@ def run_sales_stream(spark: SparkSession, source_glob: str, state_root: str, fmt
 def sales_stream_monthly_summary(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
     """Stream the sales export of ``source_dir`` into the monthly summary, resuming from its checkpoint."""
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    root = state_root or f"{checkpoint_root(spark)}/ledgerlens-stream/sales_monthly_summary/{tag}"
+    root = state_root or f"{checkpoint_root(spark)}/ledgerlens-stream/sales_monthly_summary/{STATE_VERSION}/{tag}"
     return run_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_hist*.parquet", root)
