@@ -102,3 +102,31 @@ def test_month_and_hierarchy(spark):
     fam = product_family("cat", "grp")
     rows = df.select(fam.alias("f"), product_line("parent", fam).alias("l"), month_start(F.col("d")).alias("m")).collect()
     assert [tuple(r) for r in rows] == [("G", "G", dt.date(2024, 3, 1)), ("Unknown", "Unknown", None)]
+
+
+def test_csv_export_reads_as_text_with_tokens(spark, scratch):
+    import os
+
+    from ledgerlens.sources.exports import MissingColumnError, MissingExportError, read_export
+
+    # Made-up export rows for the test.
+    header = ",".join(["Company", "InvDate", "CustName", "ItemGroup", "ItemCategory", "ParentCode", "ParentName",
+                       "ItemCode", "ItemName", "Quantity", "PriceUSD", "TotalUSD", "PriceIDR", "TotalIDR",
+                       "MovingAvgCost", "Extra"])
+    os.makedirs(os.path.join(scratch, "sales_hist.csv"))
+    with open(os.path.join(scratch, "sales_hist.csv", "part.csv"), "w") as f:
+        f.write(header + "\n")
+        f.write('PT A,45366, x ,,,,,I1,,"1,234.5",1,2,3,4,5,e\n')
+        f.write("N/A,NULL,nan,,,,,,,,,,,,,\n")
+    df = read_export(spark, scratch, "sales", fmt="csv")
+    rows = sorted(df.collect(), key=lambda r: r["Company"] is None)
+    assert "Extra" in df.columns and all(t == "string" for _, t in df.dtypes)
+    assert rows[0]["CustName"] == " x " and rows[0]["Quantity"] == "1,234.5"
+    assert rows[1]["Company"] is None and rows[1]["InvDate"] is None and rows[1]["CustName"] is None
+    with pytest.raises(MissingExportError):
+        read_export(spark, scratch, "ap", fmt="csv")
+    os.makedirs(os.path.join(scratch, "purch_orders.csv"))
+    with open(os.path.join(scratch, "purch_orders.csv", "part.csv"), "w") as f:
+        f.write("Company,PONumber\nC,1\n")
+    with pytest.raises(MissingColumnError):
+        read_export(spark, scratch, "purchases", fmt="csv")
