@@ -141,11 +141,13 @@ def table_checks(df: DataFrame, table: str, spec: TableChecks, kinds: tuple[str,
     if kinds is not None and DUPLICATE not in kinds:
         dup_row = None
     elif present:
+        # The group counts add up to the row count, so one aggregation gives both numbers.
         dup = (
             df.groupBy(*present).count()
-            .agg(F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("long").alias("issue_count"))
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("records_checked"),
+                 F.coalesce(F.sum(F.when(F.col("count") > 1, F.col("count"))), F.lit(0)).cast("long").alias("issue_count"))
         )
-        dup_row = dup.crossJoin(F.broadcast(counts.select(F.col("records_checked").cast("long")))).select(
+        dup_row = dup.select(
             "records_checked", F.lit(DUPLICATE).alias("kind"), F.lit("duplicate_key_check").alias("check_name"),
             F.lit(spec.severity.get(DUPLICATE, MEDIUM)).alias("severity"), "issue_count",
             F.lit(f"Rows whose key ({', '.join(present)}) occurs more than once; nulls compare equal.").alias("details"),

@@ -206,8 +206,21 @@ def working_capital_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality
 
-def _facts_for_checks(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
-    return {t: fact(spark, source_dir, t) for t in tables}
+def _facts_for_checks(spark: SparkSession, source_dir: str, tables: tuple[str, ...],
+                      shared: bool = False) -> dict[str, DataFrame]:
+    """Cleaned tables for the checks; ``shared`` cleans each once and cuts its lineage.
+
+    The duplicate-key check and the per-column checks read a table in two
+    separate aggregations; writing the cleaned tables once as Parquet (under the
+    shared checkpoint folder) keeps them from cleaning and shuffling each raw
+    export twice, and the checks then read only the columns they need.
+    """
+    facts = {t: fact(spark, source_dir, t) for t in tables}
+    if shared:
+        folder = f"{batch.default_output_root(spark, 'quality_checks', source_dir)}/processed"
+        batch.write_tables(facts, folder)
+        facts = {t: batch.read_table(spark, f"{folder}/{t}") for t in tables}
+    return facts
 
 
 ALL_TABLES = ("fact_sales", "fact_purchases", "fact_inventory", "dim_product", "fact_ar", "fact_ap")
@@ -239,7 +252,7 @@ def dq_aging_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.data_quality_report(all_facts(spark, source_dir))
+    return quality.data_quality_report(_facts_for_checks(spark, source_dir, ALL_TABLES, shared=True))
 
 
 def top_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
