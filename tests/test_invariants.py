@@ -80,3 +80,18 @@ def test_top_overdue_has_every_overdue_counterparty(spark, small_dir):
     report = aging.top_overdue(fact, "supplier")
     expected = fact.where(F.col("overdue_amount") > 0).select("company", "card_name").distinct().count()
     assert report.count() == expected
+
+
+def test_published_forecast_takes_each_series_from_its_routed_model(spark, small_dir):
+    from ledgerlens.operators import forecast
+
+    parts = forecast.build_forecast(sales.monthly_product_sales(clean.clean_sales(read_export(spark, small_dir, "sales"))))
+    routed = {(r.company, r.product_line): r.model_used for r in parts["routing"].collect()}
+    cols = ["forecast_quantity", "lower_bound", "upper_bound", "training_months"]
+    trailing = {(r.company, r.product_line, r.forecast_month): tuple(r[c] for c in cols) for r in parts["trailing"].collect()}
+    arima = {(r.company, r.product_line, r.forecast_month): tuple(r[c] for c in cols) for r in parts["arima"].collect()}
+    for r in parts["results"].collect():
+        key = (r.company, r.product_line, r.forecast_month)
+        assert r.model_used == routed[(r.company, r.product_line)]
+        source = arima if r.model_used == "ARIMA(1,1,1)" else trailing
+        assert tuple(r[c] for c in cols) == source[key]
