@@ -8,10 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontaminate import benchmark_overlap
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
+from ledgerlens.llm.packing import packed_sequences
+from ledgerlens.llm.quality import fit_quality, with_quality
 from ledgerlens.llm.token_counts import token_counts
 from ledgerlens.llm.top_inner_products import top_inner_products
 from ledgerlens.llm.url_rules import UNWANTED_HOST_WORDS, address_rule, host_word_rule, url_verdicts
@@ -48,3 +51,25 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each page may be used, by its address."""
     rules = [address_rule(*r) for r in ADDRESS_RULES] + [host_word_rule(w) for w in UNWANTED_HOST_WORDS]
     return url_verdicts(_table(spark, source_dir, "pages"), rules)
+
+
+def _held_out(doc_id: str = "doc_id") -> Column:
+    """A third of the ids, whose labels teach nothing and so measure the classifier."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is good text, by a classifier fitted on the labels of two thirds of the ids."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    model = fit_quality(documents, _table(spark, source_dir, "labels").where(~_held_out()))
+    return with_quality(documents, model, score_column="score").select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items."""
+    return benchmark_overlap(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's tokens laid out in sequences of up to 2,048, next to similar documents."""
+    return packed_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -28,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import small_slices
+from ledgerlens.llm.worker_cache import kept_in_worker
 
 SPACE = "▁"
 CHUNK_CHARACTERS = 1 << 16
@@ -191,7 +191,6 @@ def chunks(text: str) -> Iterator[str]:
         low = high
 
 
-@lru_cache(2)
 def piece_transducer(model_file: str) -> Transducer:
     """The transducer of a sentencepiece model that joins pieces by score and leaves the text as it is."""
     import sentencepiece
@@ -203,7 +202,7 @@ def piece_transducer(model_file: str) -> Transducer:
 
 def _counter(model_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = piece_transducer(model_file).count
+        count = kept_in_worker(piece_transducer, model_file).count
         for batch in small_slices(batches, "text"):
             texts = [x or "" for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -63,11 +63,11 @@ def word_hashes(raw: np.ndarray, rows: np.ndarray, separator: np.ndarray) -> tup
     while low < len(raw):
         high = min(len(raw), low + BLOCK_BYTES)
         if high < len(raw):
-            gaps = np.flatnonzero(separator[raw[low:high]])
+            gaps = np.flatnonzero(separator[LOWER[raw[low:high]]])
             row = rows[np.searchsorted(rows, high, "right") - 1]
             cut = max(low + gaps[-1] + 1 if len(gaps) else 0, row)
             if cut <= low:  # one word fills the block: go on to its end
-                rest = np.flatnonzero(separator[raw[high:]])
+                rest = np.flatnonzero(separator[LOWER[raw[high:]]])
                 cut = min(high + rest[0] if len(rest) else len(raw), rows[np.searchsorted(rows, high, "left")])
             high = int(cut)
         part = LOWER[raw[low:high]]
