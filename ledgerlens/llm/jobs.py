@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import benchmark_overlap
+from ledgerlens.llm.line_runs import without_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import packed_sequences
+from ledgerlens.llm.personal_data import personal_data_spans
 from ledgerlens.llm.quality import fit_quality, with_quality
+from ledgerlens.llm.secret_scan import fit_secret_network, secret_spans
 from ledgerlens.llm.token_counts import token_counts
 from ledgerlens.llm.top_inner_products import top_inner_products
 from ledgerlens.llm.url_rules import UNWANTED_HOST_WORDS, address_rule, host_word_rule, url_verdicts
@@ -73,3 +76,19 @@ def document_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFram
 def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's tokens laid out in sequences of up to 2,048, next to similar documents."""
     return packed_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's text without later copies of repeated lines, and how many lines went."""
+    return without_repeated_lines(_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds passwords, keys and other secrets."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return secret_spans(documents, fit_secret_network(documents))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where every document holds addresses, card and phone numbers and other personal data."""
+    return personal_data_spans(_table(spark, source_dir, "documents"))
