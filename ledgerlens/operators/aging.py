@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.aging import bucket_order, normalize_aging_label
@@ -87,3 +87,18 @@ def ledger_balances(fact_ar: DataFrame, fact_ap: DataFrame) -> DataFrame:
         ).select(F.lit(ledger).alias("ledger"), "*")
 
     return one(fact_ar, "AR").unionByName(one(fact_ap, "AP"))
+
+
+def cash_flow_calendar(receivables: DataFrame, payables: DataFrame) -> DataFrame:
+    """Open balances per company and due month, with the running net position; lines without a due month come last.
+
+    Ledger lines are summed by month first, so the window runs over a few rows per company.
+    """
+    both = receivables.select("company", "due_month", F.col("outstanding").alias("receivable"), F.lit(0).alias("payable")).unionByName(
+        payables.select("company", "due_month", F.lit(0).alias("receivable"), F.col("outstanding").alias("payable")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,4)").alias(c)
+    monthly = both.groupBy("company", "due_month").agg(total("receivable"), total("payable"))
+    net = (F.col("receivable") - F.col("payable")).cast("decimal(38,4)")
+    months = Window.partitionBy("company").orderBy(F.col("due_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    return (monthly.withColumn("net_cash", net).withColumn("running_net", F.sum("net_cash").over(months).cast("decimal(38,4)"))
+            .orderBy(F.col("company").asc_nulls_last(), F.col("due_month").asc_nulls_last()))

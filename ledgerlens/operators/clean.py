@@ -109,14 +109,14 @@ def derive_sales(parsed: DataFrame) -> DataFrame:
     """Cut parsed sales timestamps to dates and add the hierarchy, month, cost and margin columns."""
     df = _dates_to_calendar(parsed, SALES_SPEC)
     family = product_family("item_category", "item_group")
-    cogs = (F.col("quantity") * F.col("moving_avg_cost")).cast(WIDE_MONEY)
+    cost = F.col("quantity") * F.col("moving_avg_cost")
     return df.withColumns({
         "product_family": family,
         "product_line": product_line("parent_name", family),
         "month": month_start("inv_date"),
-        "cogs_idr": cogs,
-    }).withColumns({
-        "gross_profit_idr": (F.col("total_idr") - F.col("cogs_idr")).cast(WIDE_MONEY),
+        "cogs_idr": cost.cast(WIDE_MONEY),
+        # Less the product itself: less the widened cost, Spark would drop the last decimal.
+        "gross_profit_idr": (F.col("total_idr") - cost).cast(WIDE_MONEY),
     }).withColumn("gross_margin_pct", safe_divide("gross_profit_idr", "total_idr"))
 
 

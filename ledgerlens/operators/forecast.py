@@ -174,12 +174,11 @@ def arima_candidates(history: DataFrame, min_months: int = MIN_ARIMA_MONTHS) ->
 
 
 def arima_forecast(history: DataFrame, horizon: DataFrame, min_months: int = MIN_ARIMA_MONTHS,
-                   z: float = Z_80) -> DataFrame:
+                   z: float = Z_80, periods: int = HORIZON) -> DataFrame:
     """ARIMA(1,1,1) forecasts of each routed series; a failed fit leaves its series out."""
-    steps = HORIZON
     candidates = arima_candidates(history, min_months).select(
         *SERIES, "month_index", F.col("quantity").cast("double").alias("quantity"))
-    fitter = series_forecaster(list(SERIES), [f.name for f in ARIMA_OUTPUT.fields], steps, z)
+    fitter = series_forecaster(list(SERIES), [f.name for f in ARIMA_OUTPUT.fields], periods, z)
     fitted = candidates.groupBy(*SERIES).applyInPandas(fitter, ARIMA_OUTPUT)
     return fitted.join(F.broadcast(horizon), "step").select(
         *SERIES, "forecast_month", "forecast_quantity", "lower_bound", "upper_bound", "training_months")
@@ -228,7 +227,7 @@ def build_forecast(monthly_product_sales: DataFrame, top_n: int = TOP_N, periods
     history = demand_history_fill(monthly_product_sales, selection)
     horizon = forecast_horizon(monthly_product_sales, periods)
     trailing = trailing_average_forecast(history, horizon)
-    arima = arima_forecast(history, horizon)
+    arima = arima_forecast(history, horizon, periods=periods)
     routing = forecast_model_routing(selection, history, arima)
     results = forecast_results(routing, trailing, arima)
     return {

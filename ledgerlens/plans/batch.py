@@ -12,6 +12,7 @@ the same files' content as an uninterrupted run.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources.exports import export_inventory, read_all_exports
+from ledgerlens.sources.exports import EXPORTS, MissingExportError, export_inventory, export_of_books, read_all_exports, scan_export_books
 
 PROCESSED = "processed"
 TABLES = "tables"
@@ -124,11 +125,12 @@ def write_cleaned_layer(spark: SparkSession, raw: dict[str, DataFrame], output_r
     return {name: read_table(spark, f"{output_root}/{PROCESSED}/{name}", fmt) for name in cleaned}
 
 
-def checkpointed_facts(spark: SparkSession, raw: dict[str, DataFrame], names: tuple[str, ...]) -> dict[str, DataFrame]:
-    """Clean the named tables once and cut their lineage with a reliable checkpoint."""
-    checkpoint_root(spark)
+def shared_facts(spark: SparkSession, raw: dict[str, DataFrame], names: tuple[str, ...]) -> dict[str, DataFrame]:
+    """Clean the named tables once and share them as Parquet, in a folder of this run's own."""
+    folder = f"{checkpoint_root(spark)}/ledgerlens-facts/{uuid.uuid4().hex}"
     cleaned = clean.clean_exports(raw)
-    return {n: cleaned[n].checkpoint() for n in names}
+    write_tables({n: cleaned[n] for n in names}, folder)
+    return {n: read_table(spark, f"{folder}/{n}") for n in names}
 
 
 def build_reports(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -151,12 +153,18 @@ def build_reports(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_results(facts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The twelve reports plus the KPIs, the forecast and the data-quality report."""
+def build_results(facts: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """The twelve reports plus the KPIs, the forecast and the data-quality report.
+
+    The small monthly report that feeds every stage of the forecast is written once under ``root``.
+    """
     results = build_reports(facts)
     results["working_capital_kpis"] = kpis.working_capital_kpis(
         facts["fact_sales"], facts["fact_inventory"], facts["fact_ar"], facts["fact_ap"])
-    results["forecast_results"] = forecast.build_forecast(results["monthly_product_sales"].checkpoint())["results"]
+    monthly = f"{root}/work/monthly_product_sales"
+    write_table(results["monthly_product_sales"], monthly)
+    spark = results["monthly_product_sales"].sparkSession
+    results["forecast_results"] = forecast.build_forecast(read_table(spark, monthly))["results"]
     results["data_quality_report"] = quality.data_quality_report({n: facts[n] for n in CLEANED_NAMES if n in facts})
     return results
 
@@ -171,7 +179,7 @@ def clean_all(spark: SparkSession, source_dir: str, output_root: str | None = No
 def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the twelve reports from facts cleaned once, and list each with its size."""
     raw = read_all_exports(spark, source_dir)
-    facts = checkpointed_facts(spark, raw, ("fact_sales", "fact_purchases", "fact_inventory", "fact_ar", "fact_ap"))
+    facts = shared_facts(spark, raw, ("fact_sales", "fact_purchases", "fact_inventory", "fact_ar", "fact_ap"))
     reports = build_reports(facts)
     parts = [
         df.groupBy().count().select(F.lit(name).alias("report_name"), F.col("count").cast("long").alias("row_count"),
@@ -186,7 +194,7 @@ def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], root: str, fmt: str) -> tuple[dict, dict]:
     facts = write_cleaned_layer(spark, raw, root, fmt if fmt == "parquet" else "parquet")
-    results = build_results(facts)
+    results = build_results(facts, root)
     write_tables({name: results[name] for name in RESULT_NAMES}, f"{root}/{TABLES}", fmt)
     written = {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt) for name in RESULT_NAMES}
     return facts, written
@@ -196,12 +204,31 @@ def export_layers(spark: SparkSession, source_dir: str, output_root: str | None
                   fmt: str = "parquet") -> DataFrame:
     """Write the six cleaned tables and the fifteen results under one root; list what was written."""
     root = output_root or default_output_root(spark, "export_layers", source_dir)
-    facts, written = _export(spark, read_all_exports(spark, source_dir), root, fmt)
+    return _layers(*_export(spark, read_all_exports(spark, source_dir), root, fmt))
+
+
+def _layers(facts: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataFrame:
     rows = [(PROCESSED, n) for n in facts] + [(TABLES, n) for n in written]
     frames = list(facts.values()) + list(written.values())
     return _counts(rows, ("layer", "table_name"), frames)
 
 
+def reports_from_workbooks(spark: SparkSession, source_dir: str, output_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """``export_layers`` for exports that arrive as Excel workbooks.
+
+    The workbooks are decoded once, to ``work/`` under the root.  A sheet without a needed header, or a dataset without any
+    workbook, fails there, before a table is written.
+    """
+    root = output_root or default_output_root(spark, "reports_from_workbooks", source_dir)
+    rows = scan_export_books(spark.read.parquet(f"{source_dir.rstrip('/')}/export_books.parquet"))
+    write_table(rows, f"{root}/work/book_rows")
+    rows = read_table(spark, f"{root}/work/book_rows")
+    missing = set(EXPORTS) - {r[0] for r in rows.select("dataset").distinct().collect()}
+    if missing:
+        raise MissingExportError(f"no workbook holds {sorted(missing)}")
+    return _layers(*_export(spark, {dataset: export_of_books(rows, dataset) for dataset in EXPORTS}, root, fmt))
+
+
 def publish_dashboard(spark: SparkSession, results: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:
     """Write the nine dashboard datasets, one folder per sheet name, and list them."""
     sources = dict(results)
@@ -216,7 +243,7 @@ def dashboard_bundle(spark: SparkSession, source_dir: str, output_root: str | No
     """Publish the nine dashboard datasets under their sheet names."""
     root = output_root or default_output_root(spark, "dashboard_bundle", source_dir)
     facts = write_cleaned_layer(spark, read_all_exports(spark, source_dir), root)
-    return publish_dashboard(spark, build_results(facts), root, fmt)
+    return publish_dashboard(spark, build_results(facts, root), root, fmt)
 
 
 def register_views(spark: SparkSession, facts: dict[str, DataFrame]) -> list[str]:
@@ -234,12 +261,15 @@ def register_views(spark: SparkSession, facts: dict[str, DataFrame]) -> list[str
 def sql_views(spark: SparkSession, source_dir: str) -> DataFrame:
     """Register the fifteen views and report each view's row count, counted through SQL."""
     raw = read_all_exports(spark, source_dir)
-    facts = checkpointed_facts(spark, raw, ("fact_sales", "fact_purchases", "fact_inventory", "fact_ar", "fact_ap"))
+    facts = shared_facts(spark, raw, ("fact_sales", "fact_purchases", "fact_inventory", "fact_ar", "fact_ap"))
     views = register_views(spark, facts)
     return spark.sql(" UNION ALL ".join(
         f"SELECT '{v}' AS view_name, count(*) AS row_count FROM {v}" for v in views))
 
 
+#: Folder that lists what each export held when the run read it.
+INVENTORY = "inventory"
+
 RUN_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("table_count", T.IntegerType()),
@@ -256,7 +286,7 @@ def run_all_reports(spark: SparkSession, source_dir: str, output_root: str | Non
     """
     root = output_root or default_output_root(spark, "run_all_reports", source_dir)
     raw = read_all_exports(spark, source_dir)
-    export_inventory(raw)
+    write_table(export_inventory(raw), f"{root}/{INVENTORY}", fmt)
     facts, written = _export(spark, raw, root, fmt)
     publish_dashboard(spark, written, root, fmt).collect()
     rows = [

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
 from ledgerlens.sources.exports import load_exports as _load_exports
-from ledgerlens.sources.exports import read_all_exports, read_export
+from ledgerlens.sources.exports import read_all_exports, read_export, scan_export_books
 from ledgerlens.plans import batch
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.headers import header_report
@@ -206,21 +206,8 @@ def working_capital_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Data quality
 
-def _facts_for_checks(spark: SparkSession, source_dir: str, tables: tuple[str, ...],
-                      shared: bool = False) -> dict[str, DataFrame]:
-    """Cleaned tables for the checks; ``shared`` cleans each once and cuts its lineage.
-
-    The duplicate-key check and the per-column checks read a table in two
-    separate aggregations; writing the cleaned tables once as Parquet (under the
-    shared checkpoint folder) keeps them from cleaning and shuffling each raw
-    export twice, and the checks then read only the columns they need.
-    """
-    facts = {t: fact(spark, source_dir, t) for t in tables}
-    if shared:
-        folder = f"{batch.default_output_root(spark, 'quality_checks', source_dir)}/processed"
-        batch.write_tables(facts, folder)
-        facts = {t: batch.read_table(spark, f"{folder}/{t}") for t in tables}
-    return facts
+def _facts_for_checks(spark: SparkSession, source_dir: str, tables: tuple[str, ...]) -> dict[str, DataFrame]:
+    return {t: fact(spark, source_dir, t) for t in tables}
 
 
 ALL_TABLES = ("fact_sales", "fact_purchases", "fact_inventory", "dim_product", "fact_ar", "fact_ap")
@@ -252,7 +239,7 @@ def dq_aging_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.data_quality_report(_facts_for_checks(spark, source_dir, ALL_TABLES, shared=True))
+    return quality.data_quality_report(_facts_for_checks(spark, source_dir, ALL_TABLES))
 
 
 def top_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,3 +329,17 @@ def sales_stream_monthly_summary(spark: SparkSession, source_dir: str) -> DataFr
 def item_master_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = {t: fact(spark, source_dir, t) for t in ("fact_sales", "fact_purchases", "fact_inventory")}
     return quality.item_master_coverage(facts, fact(spark, source_dir, "dim_product"))
+
+
+def workbook_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of all archived export workbooks, their cells as text by column name."""
+    return scan_export_books(spark.read.parquet(f"{source_dir.rstrip('/')}/export_books.parquet"))
+
+
+def reports_from_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.reports_from_workbooks(spark, source_dir)
+
+
+def cash_flow_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When open receivables and payables fall due, and the net position they build up."""
+    return aging.cash_flow_calendar(fact(spark, source_dir, "fact_ar"), fact(spark, source_dir, "fact_ap"))

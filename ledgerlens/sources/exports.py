@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from ledgerlens.functions.headers import column_name
 from ledgerlens.functions.text import sheet_null
+from ledgerlens.sources.workbook import read_books
 
 ITEM_HEADERS = ("ItemGroup", "ItemCategory", "ParentCode", "ParentName", "ItemCode", "ItemName")
 AGING_HEADERS = (
@@ -92,25 +94,39 @@ def read_export(spark: SparkSession, source_dir: str, dataset: str, fmt: str = "
     try:
         df = _read_table(spark, path, fmt)
     except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise MissingExportError(f"export {spec.table!r} not found at {path}") from exc
     check_required(df, spec)
-    return as_text(spread_narrow_scan(df))
+    return as_text(df)
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the session has cores.
+def read_staged(spark: SparkSession, table: str, dataset: str) -> DataFrame:
+    """One export that was staged as a catalog table, as ``read_export`` gives it."""
+    df = spark.read.table(table)
+    check_required(df, EXPORTS[dataset])
+    return as_text(df)
 
-    Parsing is CPU work done right after the scan.  A large export arrives in
-    many files or row groups and already parses on every core; a single
-    one-row-group file would parse in one task, so its rows are hashed on all
-    columns to as many tasks as there are cores first (deterministic on retry,
-    and unlike round-robin it needs no sort).  Only the split count is looked
-    at; no data is read to decide.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
-    return df
+
+#: The sheet of each export in a workbook.
+SHEETS = {"sales": "Sales", "purchases": "PurchOrder", "inventory": "Inventory", "products": "MasterProduct", "ar": "Recv-AgingDet", "ap": "Payb-AgingDet"}
+
+
+def required_columns(dataset: str) -> frozenset[str]:
+    return frozenset(column_name(h) for h in EXPORTS[dataset].required if h not in POSITION_COLUMNS)
+
+
+def scan_export_books(books: DataFrame) -> DataFrame:
+    """Every row of the six exports in a table of workbooks."""
+    return read_books(books, {sheet: (dataset, required_columns(dataset)) for dataset, sheet in SHEETS.items()})
+
+
+def export_of_books(rows: DataFrame, dataset: str) -> DataFrame:
+    """One export from scanned workbook rows, as ``read_export`` gives it; rows are placed by book and then row."""
+    position = {"source_row": F.col("book_id") * (1 << 20) + F.col("row_number"), "source_file": F.col("file_name")}
+    headers = [*EXPORTS[dataset].required, *(["source_file"] if dataset == "products" else [])]
+    return as_text(rows.where(F.col("dataset") == dataset)
+                   .select(*(position.get(h, F.col("cells")[column_name(h)]).alias(h) for h in headers)))
 
 
 def as_text(df: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ledgerlens.functions.headers import column_name
+
 NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -81,14 +83,14 @@ def decode_sheet(content: bytes, sheet: str):
     """Yield (row number, list of cell texts) for every row of one sheet of one workbook."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         strings = _shared_strings(zf)
-        m = NS["m"]
+        m, number = NS["m"], 0
         for _, el in ElementTree.iterparse(zf.open(_sheet_path(zf, sheet))):
             if el.tag != f"{{{m}}}row":
                 continue
             cells: dict[int, str | None] = {}
             for c in el.iter(f"{{{m}}}c"):
                 ref = _CELL_REF.match(c.get("r", ""))
-                col = column_index(ref.group(1)) if ref else len(cells)
+                col = column_index(ref.group(1)) if ref else max(cells, default=-1) + 1
                 kind = c.get("t")
                 v = c.find(f"{{{m}}}v")
                 if kind == "inlineStr":
@@ -101,7 +103,8 @@ def decode_sheet(content: bytes, sheet: str):
                     text = v.text
                 cells[col] = text
             width = max(cells) + 1 if cells else 0
-            yield int(el.get("r")), [cells.get(i) for i in range(width)]
+            number = int(el.get("r") or number + 1)
+            yield number, [cells.get(i) for i in range(width)]
             el.clear()
 
 
@@ -175,5 +178,52 @@ def workbook_scan(spark: SparkSession, path: str, sheet: str, headers: list[str]
     return _files(spark, path, glob).mapInPandas(_table_decoder(sheet, list(headers)), schema)
 
 
+BOOK_ROW_SCHEMA = T.StructType([
+    T.StructField("dataset", T.StringType()), T.StructField("book_id", T.LongType()), T.StructField("file_name", T.StringType()),
+    T.StructField("sheet", T.StringType()), T.StructField("row_number", T.LongType()),
+    T.StructField("cells", T.MapType(T.StringType(), T.StringType())),
+])
+
+
+def _sheet_names(content: bytes) -> list[str]:
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        return [s.get("name") for s in ElementTree.parse(zf.open("xl/workbook.xml")).iter(f"{{{NS['m']}}}sheet")]
+
+
+def _book_decoder(sheets: dict[str, tuple[str, frozenset[str]]]):
+    columns = [f.name for f in BOOK_ROW_SCHEMA.fields]
+
+    def rows_of(pdf):
+        for book, name, content in zip(pdf["book_id"], pdf["file_name"], pdf["content"]):
+            content = bytes(content)
+            for sheet in _sheet_names(content):
+                if sheet not in sheets:
+                    continue
+                dataset, required = sheets[sheet]
+                rows = ((n, cells) for n, cells in decode_sheet(content, sheet) if any(c is not None for c in cells))
+                header = [(i, column_name(h)) for i, h in enumerate(next(rows, (0, []))[1]) if h is not None]
+                names = [h for _, h in header]
+                if len(set(names)) < len(names) or not required <= set(names):
+                    raise ValueError(f"sheet {sheet!r} of {name!r}: repeated headers, or without {sorted(required - set(names))}")
+                for n, cells in rows:
+                    yield dataset, book, name, sheet, n, {h: cells[i] for i, h in header if i < len(cells)}
+
+    def decode(batches):
+        for pdf in batches:
+            yield from _chunked(rows_of(pdf), columns)
+    return decode
+
+
+def read_books(books: DataFrame, sheets: dict[str, tuple[str, frozenset[str]]]) -> DataFrame:
+    """Rows of workbooks held as ``book_id``, ``file_name`` and binary ``content``.
+
+    ``sheets`` gives each sheet's dataset and the column names it must have; other sheets are skipped, and a sheet
+    that lacks one raises.  Each row's cells are keyed by normalized column name, so the
+    order and spelling of headers don't matter.  Rows without any value are left out.
+    """
+    return books.select("book_id", "file_name", "content").mapInPandas(_book_decoder(sheets), BOOK_ROW_SCHEMA)
+
+
 # The decoders run on executors; ship this module with the task by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(sys.modules[column_name.__module__])

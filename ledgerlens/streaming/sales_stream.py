@@ -79,28 +79,30 @@ class SalesSummaryStream:
         touched = sorted(r[0] for r in dated.select("month_key").distinct().collect())
         if not touched:
             return
+        keyed = dated.withColumn("batch", F.lit(batch_id)).schema
         if _exists(spark, self.lines):
-            earlier = (spark.read.parquet(self.lines)
+            # The declared schema also reads a folder that an interrupted first write left empty.
+            earlier = (spark.read.schema(keyed).parquet(self.lines)
                        .where(F.col("month_key").isin(touched) & (F.col("batch") < F.lit(batch_id))))
             fresh = _null_safe_anti(dated, earlier, LINE_COLUMNS + ["month_key"])
         else:
             fresh = dated
-        (fresh.withColumn("batch", F.lit(batch_id)).repartition("month_key")
+        (fresh.withColumn("batch", F.lit(batch_id)).hint("rebalance")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_key", "batch").parquet(self.lines))
-        stored = spark.read.parquet(self.lines).where(F.col("month_key").isin(touched))
+        stored = spark.read.schema(keyed).parquet(self.lines).where(F.col("month_key").isin(touched))
         summary = monthly_sales_summary(derive_sales(stored.select(*LINE_COLUMNS)))
         (summary.withColumn("month_key", (F.year("month") * 100 + F.month("month")).cast("int"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month_key").parquet(self.summary))
 
     def result(self) -> DataFrame:
+        headers = EXPORTS["sales"].required
+        nothing = self.spark.createDataFrame([], ", ".join(f"`{h}` string" for h in headers))
+        empty = monthly_sales_summary(derive_sales(parse_export(nothing, SALES_SPEC, "sales_hist"))).select(*SUMMARY_COLUMNS)
         if not _exists(self.spark, self.summary):
-            headers = EXPORTS["sales"].required
-            empty = self.spark.createDataFrame([], ", ".join(f"`{h}` string" for h in headers))
-            parsed = parse_export(empty, SALES_SPEC, "sales_hist")
-            return monthly_sales_summary(derive_sales(parsed)).select(*SUMMARY_COLUMNS)
-        return (self.spark.read.parquet(self.summary).select(*SUMMARY_COLUMNS)
+            return empty
+        return (self.spark.read.schema(empty.schema).parquet(self.summary).select(*SUMMARY_COLUMNS)
                 .orderBy(F.col("company").asc_nulls_last(), "month"))
 
 
@@ -128,7 +130,11 @@ def run_sales_stream(spark: SparkSession, source_glob: str, state_root: str, fmt
 
 
 def sales_stream_monthly_summary(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
-    """Stream the sales export of ``source_dir`` into the monthly summary, resuming from its checkpoint."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Stream the sales export of ``source_dir`` into the monthly summary, resuming from its checkpoint.
+
+    Without a ``state_root``, the state belongs to these very files: an export replaced by another starts anew.
+    """
+    files = spark.read.format("binaryFile").load(f"{source_dir.rstrip('/')}/sales_hist*.parquet").select("path", "length", "modificationTime")
+    tag = hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
     root = state_root or f"{checkpoint_root(spark)}/ledgerlens-stream/sales_monthly_summary/{STATE_VERSION}/{tag}"
     return run_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_hist*.parquet", root)
