@@ -14,7 +14,6 @@ repeated rows are packed each by itself; equal scores go to the earlier document
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Callable, Iterator
 
@@ -31,11 +30,19 @@ SHARD_TOKENS = 1 << 20
 K1, B = 1.2, 0.75
 #: Where a byte-level vocabulary splits text before joining bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Runs too long for the quick encoder's split pattern and pair search.
-LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
+#: Bytes of a run of words or of white space from which the quick encoder's split pattern and pair search get slow.
+LONG_RUN = 1000
 
 
-def byte_level_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
+def rows_with_long_runs(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether each text has a word or a gap of ``LONG_RUN`` bytes."""
+    edges = np.sort(np.concatenate([rows, begins, ends]))
+    out = np.zeros(len(rows), bool)
+    out[np.searchsorted(rows, edges[:-1][np.diff(edges) >= LONG_RUN], "right") - 1] = True
+    return out[:-1]
+
+
+def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]:
     """Token ids of a text as the ``tokenizers`` library gives them for a byte-level BPE file.
 
     Its vocabulary is run by ``tiktoken``, which gives the same ids in a fraction of the time; texts with very long runs go to ``tokenizers``.
@@ -52,10 +59,10 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str], list[int]]:
     quick = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     exact = tokenizers.Tokenizer.from_file(tokenizer_file)
 
-    def encode(text: str) -> list[int]:
-        if len(text) >= 1000 and LONG_RUN.search(text):
-            return exact.encode(text, add_special_tokens=False).ids
-        return quick.encode(text, allowed_special="all")
+    def encode(text: str, long_runs: bool) -> np.ndarray:
+        if long_runs:
+            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
+        return quick.encode_to_numpy(text, allowed_special="all")
 
     return encode
 
@@ -150,10 +157,11 @@ def _packer(tokenizer_file: str, window: int, end_id: int):
         tokens = 0
         for batch in small_slices(batches, "text", 1 << 20):
             raw, rows = utf8(batch.column("text"))
-            hashes, begins, _ = word_hashes(raw, rows, WHITE_SPACE)
+            hashes, begins, ends = word_hashes(raw, rows, WHITE_SPACE)
             held[0].append(batch.column("doc_id"))
             held[2].extend(np.split(hashes, np.searchsorted(begins, rows[1:-1])))
-            new = [np.array([*encode(x or ""), end_id], "<u4") for x in batch.column("text").to_pylist()]
+            new = [np.append(encode(x or "", long), np.uint32(end_id)).astype("<u4", copy=False)
+                   for x, long in zip(batch.column("text").to_pylist(), rows_with_long_runs(rows, begins, ends))]
             held[1].extend(new)
             tokens += sum(map(len, new))
             if tokens >= SHARD_TOKENS:

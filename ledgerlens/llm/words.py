@@ -8,6 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ledgerlens.llm.worker_cache import kept_in_worker
+
 #: Bytes that separate words in ``[^\x20\x09-\x0D]+``.
 WHITE_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: Bytes that separate words of ASCII letters, digits and anything beyond ASCII.
@@ -50,6 +52,10 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 *
             begin = end
 
 
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.multiply.accumulate(np.full(n, x, np.uint64)) for x in (_PRIME, pow(_PRIME, -1, 1 << 64)))
+
+
 def word_hashes(raw: np.ndarray, rows: np.ndarray, separator: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's 64-bit hash, first byte and end, with A-Z in lower case.
 
@@ -57,8 +63,7 @@ def word_hashes(raw: np.ndarray, rows: np.ndarray, separator: np.ndarray) -> tup
     cut between words, so memory does not grow with the length of a text.
     """
     hashes, begins, ends = [], [], []
-    powers = np.multiply.accumulate(np.full(BLOCK_BYTES, _PRIME, np.uint64))
-    inverse = np.multiply.accumulate(np.full(BLOCK_BYTES, pow(_PRIME, -1, 1 << 64), np.uint64))
+    powers, inverse = kept_in_worker(_powers, BLOCK_BYTES)
     low = 0
     while low < len(raw):
         high = min(len(raw), low + BLOCK_BYTES)
@@ -72,8 +77,7 @@ def word_hashes(raw: np.ndarray, rows: np.ndarray, separator: np.ndarray) -> tup
             high = int(cut)
         part = LOWER[raw[low:high]]
         if len(part) > len(powers):
-            powers = np.multiply.accumulate(np.full(len(part), _PRIME, np.uint64))
-            inverse = np.multiply.accumulate(np.full(len(part), pow(_PRIME, -1, 1 << 64), np.uint64))
+            powers, inverse = _powers(len(part))
         inside = ~separator[part]
         edge = np.zeros(len(part) + 1, bool)
         own = rows[np.searchsorted(rows, low) : np.searchsorted(rows, high, "right")] - low

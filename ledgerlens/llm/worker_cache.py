@@ -8,7 +8,7 @@ from types import ModuleType
 from typing import Any
 
 
-def kept_in_worker(make: Callable[..., Any], *args: str) -> Any:
+def kept_in_worker(make: Callable[..., Any], *args: str | int) -> Any:
     """``make(*args)``, built once per Python process.
 
     Functions arrive with each task as new copies, so a cache of their own would be empty each time; a module object lasts.
