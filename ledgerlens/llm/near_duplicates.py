@@ -7,8 +7,8 @@ into a signature whose differing bits, corrected for chance agreement, estimate
 Pairs that may reach the threshold are then confirmed on the full sets.
 
 A bucket can hold very many near copies of one text.  So its classes are first linked to one
-member of the bucket, then those still apart to other members, and only what stays apart after that is compared with
-every member of the bucket.  No link that would join two groups is lost, and
+member of the bucket, then those still apart to other members, and what stays apart after that is compared with
+all others that share rare shingles with it.  No link that would join two groups is lost, and
 pairs inside a group that is already joined are never made.
 
 Edge cases: a null or empty text, or one without words, has an empty set and is alone; a
@@ -24,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -36,6 +36,8 @@ BAND_ROWS = 5
 MISSED = 1e-7
 LOW_BITS = 2
 LANES = 64 // LOW_BITS
+#: Further turns in which classes apart from their bucket's largest group are compared with one of its members.
+HUB_TURNS = 2
 
 
 def n_bands(percent: int) -> int:
@@ -159,15 +161,25 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     links = confirmed(shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))).checkpoint()
     groups = connected_components(links)
-    open_rows = apart(groups)
-    other = open_rows.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket")).alias("b"))
-    links = links.union(confirmed(open_rows.where("component <> main").join(other, "bucket").select(F.col("node").alias("a"), "b"))).checkpoint()
-    groups = connected_components(links)
-    open_rows = apart(groups).join(signatures, "node")
-    left = open_rows.where("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("packed").alias("packed_a"))
-    right = open_rows.select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("packed").alias("packed_b"), "main")
-    rest = left.join(right, (left.bucket == right.bucket) & (F.col("of_a") != F.col("of_b")) & ((F.col("of_b") == F.col("main")) | (F.col("a") < F.col("b")))
-                     & (_estimate("packed_a", "packed_b", hashes) >= least)).select("a", "b").distinct()
+    for turn in range(HUB_TURNS):
+        open_rows = apart(groups)
+        hubs = open_rows.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"))
+        links = links.union(confirmed(open_rows.where("component <> main").join(hubs, "bucket").select(F.col("node").alias("a"), "b"))).checkpoint()
+        groups = connected_components(links)
+
+    # What is still apart is compared by rare shingles. With each set in order from the rarest shingle on, the first one that two
+    # sets share bounds their intersection by what follows it, so a set that differs much from all others meets hardly any.
+    open_nodes = apart(groups).groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("minor"))
+    shingles = stored(sets.join(open_nodes, "node").select("node", "component", "minor", F.size("shingles").alias("all"), F.explode("shingles").alias("shingle")))
+    spread = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+    from_rarest = Window.partitionBy("node").orderBy("n", "shingle")
+    leading = (shingles.join(spread, "shingle").withColumn("place", F.row_number().over(from_rarest))
+               .where((F.col("n") > 1) & (100 * (F.col("place") - 1) <= (100 - percent) * F.col("all"))).join(signatures, "node"))
+    named = lambda x: ["shingle", F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("component", "minor", "all", "place", "packed"))]
+    left, right = leading.where("minor").select(*named("a")), leading.select(*named("b"))
+    most = 1 + F.least(F.col("all_a") - F.col("place_a"), F.col("all_b") - F.col("place_b"))
+    rest = left.join(right, (left.shingle == right.shingle) & (F.col("component_a") != F.col("component_b")) & (~F.col("minor_b") | (F.col("a") < F.col("b")))
+                     & ((100 + percent) * most >= percent * (F.col("all_a") + F.col("all_b"))) & (_estimate("packed_a", "packed_b", hashes) >= least)).select("a", "b").distinct()
     links = links.union(confirmed(rest, compared=True)).checkpoint()
     groups = connected_components(links)
 
