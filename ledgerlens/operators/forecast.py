@@ -184,6 +184,18 @@ def arima_forecast(history: DataFrame, horizon: DataFrame, min_months: int = MIN
         *SERIES, "forecast_month", "forecast_quantity", "lower_bound", "upper_bound", "training_months")
 
 
+def _reason(months: Column, total: Column, fitted: Column, min_months: int) -> Column:
+    """Why a series gets its model."""
+    return (F.when(months < min_months, F.lit("short_history"))
+            .when(total <= 0, F.lit("no_positive_demand"))
+            .when(~fitted, F.lit("fit_failed"))
+            .otherwise(F.lit("sufficient_history")))
+
+
+def _model(reason: Column) -> Column:
+    return F.when(reason == "sufficient_history", F.lit(ARIMA_MODEL)).otherwise(F.lit(TRAILING_MODEL))
+
+
 def forecast_model_routing(selection: DataFrame, history: DataFrame, arima: DataFrame,
                            min_months: int = MIN_ARIMA_MONTHS) -> DataFrame:
     """Model and reason per selected series."""
@@ -192,13 +204,9 @@ def forecast_model_routing(selection: DataFrame, history: DataFrame, arima: Data
     base = join_series(join_series(selection.select(*SERIES), stats, "left"), fitted, "left")
     months = F.coalesce(F.col("training_months"), F.lit(0))
     total = F.coalesce(F.col("total_quantity"), F.lit(0).cast(SUM4))
-    reason = (F.when(months < min_months, F.lit("short_history"))
-              .when(total <= 0, F.lit("no_positive_demand"))
-              .when(F.col("_fitted").isNull(), F.lit("fit_failed"))
-              .otherwise(F.lit("sufficient_history")))
-    model = F.when(reason == "sufficient_history", F.lit(ARIMA_MODEL)).otherwise(F.lit(TRAILING_MODEL))
+    reason = _reason(months, total, F.col("_fitted").isNotNull(), min_months)
     return base.select(*SERIES, months.cast("int").alias("training_months"), total.alias("total_quantity"),
-                       model.alias("model_used"), reason.alias("reason"))
+                       _model(reason).alias("model_used"), reason.alias("reason"))
 
 
 def _notes() -> Column:
@@ -209,15 +217,22 @@ def _notes() -> Column:
     return expr
 
 
-def forecast_results(routing: DataFrame, trailing: DataFrame, arima: DataFrame) -> DataFrame:
-    """The routed model's rows per series and forecast month, sorted by series and month."""
-    pick = routing.select(*SERIES, "model_used", "reason")
-    from_arima = join_series(arima, pick.where(F.col("model_used") == ARIMA_MODEL))
-    from_trailing = join_series(trailing, pick.where(F.col("model_used") == TRAILING_MODEL))
-    both = from_arima.unionByName(from_trailing)
-    return both.select(
-        *SERIES, "forecast_month", "forecast_quantity", "lower_bound", "upper_bound", "model_used",
-        F.col("training_months").cast("int"), _notes().alias("notes"),
+def forecast_results(history: DataFrame, trailing: DataFrame, arima: DataFrame,
+                     min_months: int = MIN_ARIMA_MONTHS) -> DataFrame:
+    """The routed model's rows per series and forecast month, sorted by series and month.
+
+    Every selected series has a trailing average, so the ARIMA rows join onto it and each row
+    picks its model: every series is fitted once.
+    """
+    values = ("forecast_quantity", "lower_bound", "upper_bound")
+    fits = arima.select(*SERIES, "forecast_month", F.struct(*values).alias("_arima"))
+    totals = series_stats(history).select(*SERIES, "total_quantity")
+    both = join_series(join_series(trailing, totals), fits, "left", extra=("forecast_month",))
+    fitted = F.col("_arima").isNotNull()
+    rows = both.withColumn("reason", _reason(F.col("training_months"), F.col("total_quantity"), fitted, min_months))
+    return rows.select(
+        *SERIES, "forecast_month", *(F.when(fitted, F.col(f"_arima.{v}")).otherwise(F.col(v)).alias(v) for v in values),
+        _model(F.col("reason")).alias("model_used"), F.col("training_months").cast("int"), _notes().alias("notes"),
     ).orderBy(*[F.col(c).asc_nulls_last() for c in ("company", "product_line", "forecast_month")])
 
 
@@ -229,7 +244,7 @@ def build_forecast(monthly_product_sales: DataFrame, top_n: int = TOP_N, periods
     trailing = trailing_average_forecast(history, horizon)
     arima = arima_forecast(history, horizon, periods=periods)
     routing = forecast_model_routing(selection, history, arima)
-    results = forecast_results(routing, trailing, arima)
+    results = forecast_results(history, trailing, arima)
     return {
         "selection": selection, "history": history, "horizon": horizon, "trailing": trailing,
         "arima": arima, "routing": routing, "results": results,

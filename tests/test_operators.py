@@ -169,15 +169,17 @@ def test_model_routing(spark):
         rows.append(("C", dt.date(2024, i, 1), "Zero", "0"))
         rows.append(("C", dt.date(2024, i, 1), "Good", str(10 + (i * 7) % 5)))
     mps = monthly(spark, rows)
-    routing = {r.product_line: (r.model_used, r.reason, r.training_months)
-               for r in forecast.build_forecast(mps)["routing"].collect()}
+    stages = forecast.build_forecast(mps)
+    routing = {r.product_line: (r.model_used, r.reason, r.training_months) for r in stages["routing"].collect()}
     assert routing["Short"] == ("trailing_3_month_average", "short_history", 5)
     assert routing["Zero"] == ("trailing_3_month_average", "no_positive_demand", 6)
     assert routing["Good"] == ("ARIMA(1,1,1)", "sufficient_history", 6)
-    results = forecast.build_forecast(mps)["results"].collect()
-    assert len(results) == 9
-    assert all(r.lower_bound <= r.forecast_quantity <= r.upper_bound for r in results)
-    assert {r.notes for r in results if r.product_line == "Zero"} != {r.notes for r in results if r.product_line == "Short"}
+    published = stages["results"].collect()
+    assert {(r.product_line, r.model_used, r.training_months, r.notes) for r in published} == {
+        (line, model, months, forecast.REASON_NOTES[reason]) for line, (model, reason, months) in routing.items()}
+    assert len(published) == forecast.HORIZON * len(routing)
+    assert stages["results"]._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == 1
+    assert all(r.lower_bound <= r.forecast_quantity <= r.upper_bound for r in published)
 
 
 def test_no_dated_sales_gives_empty_forecast(spark):
