@@ -6,8 +6,8 @@ buckets, which hold the pairs worth comparing; the two low bits of every minimum
 into a signature whose differing bits, corrected for chance agreement, estimate the similarity of such a pair.
 Pairs that may reach the threshold are then confirmed on the full sets.
 
-A bucket can hold very many near copies of one text.  So its classes are first linked to one
-member of the bucket, then those still apart to other members, and what stays apart after that is compared with
+A bucket can hold very many near copies of one text.  So its classes are first linked to its hub, the
+member that shares buckets with most others.  What stays apart after that is compared with
 all others that share rare shingles with it.  No link that would join two groups is lost, and
 pairs inside a group that is already joined are never made.
 
@@ -36,8 +36,6 @@ BAND_ROWS = 5
 MISSED = 1e-7
 LOW_BITS = 2
 LANES = 64 // LOW_BITS
-#: Further turns in which classes apart from their bucket's largest group are compared with one of its members.
-HUB_TURNS = 2
 
 
 def n_bands(percent: int) -> int:
@@ -128,8 +126,10 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .withColumn("node", F.monotonically_increasing_id()))
 
     buckets = classes.select("node", F.explode("bands").alias("bucket"))
-    ends = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last").drop("last")
-    shared = stored(buckets.join(ends, "bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(buckets.join(sizes, "bucket"))
+    met = shared.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = shared.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
 
     needed = shared.select("node").distinct().join(classes, "node").select("node", "own.*")
     sets = stored(
@@ -143,33 +143,24 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     def side(frame: DataFrame, name: str, column: str) -> DataFrame:
         return frame.select(F.col("node").alias(name), F.col(column).alias(f"{column}_{name}"))
 
-    def confirmed(pairs: DataFrame, compared: bool = False) -> DataFrame:
-        if not compared:
-            pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-            pairs = pairs.join(side(signatures, "a", "packed"), "a").join(side(signatures, "b", "packed"), "b")
-            pairs = pairs.where(_estimate("packed_a", "packed_b", hashes) >= least).select("a", "b")
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b, ...) that are similar enough by their full sets."""
         both = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return (pairs.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-                .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select("a", "b"))
-
-    def apart(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Buckets whose classes are not all in one group yet: their rows, with each bucket's largest group."""
-        rows = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        main = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-                .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("bucket", "main"))
-        return stored(rows.join(main, "bucket"))
-
-    links = confirmed(shared.where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))).checkpoint()
-    groups = connected_components(links)
-    for turn in range(HUB_TURNS):
-        open_rows = apart(groups)
-        hubs = open_rows.where("component = main").groupBy("bucket").agg(F.min_by("node", F.xxhash64("node", "bucket", F.lit(turn))).alias("b"))
-        links = links.union(confirmed(open_rows.where("component <> main").join(hubs, "bucket").select(F.col("node").alias("a"), "b"))).checkpoint()
-        groups = connected_components(links)
+                .where(100 * both >= percent * (F.size("shingles_a") + F.size("shingles_b") - both)).select(pairs.columns))
+
+    spokes = shared.join(hubs, "bucket").where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    spokes = spokes.join(side(signatures, "a", "packed"), "a").join(side(signatures, "b", "packed"), "b")
+    groups = stored(connected_components(confirmed(spokes.where(_estimate("packed_a", "packed_b", hashes) >= least).select("a", "b"))))
+
+    # Buckets whose classes are not all in one group yet, with each bucket's largest group.
+    rows = shared.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    main = (rows.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
+            .agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("bucket", "main"))
+    open_nodes = rows.join(main, "bucket").groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("minor"))
 
     # What is still apart is compared by rare shingles. With each set in order from the rarest shingle on, the first one that two
     # sets share bounds their intersection by what follows it, so a set that differs much from all others meets hardly any.
-    open_nodes = apart(groups).groupBy("node", "component").agg(F.max(F.col("component") != F.col("main")).alias("minor"))
     shingles = stored(sets.join(open_nodes, "node").select("node", "component", "minor", F.size("shingles").alias("all"), F.explode("shingles").alias("shingle")))
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
     from_rarest = Window.partitionBy("node").orderBy("n", "shingle")
@@ -179,11 +170,11 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     left, right = leading.where("minor").select(*named("a")), leading.select(*named("b"))
     most = 1 + F.least(F.col("all_a") - F.col("place_a"), F.col("all_b") - F.col("place_b"))
     rest = left.join(right, (left.shingle == right.shingle) & (F.col("component_a") != F.col("component_b")) & (~F.col("minor_b") | (F.col("a") < F.col("b")))
-                     & ((100 + percent) * most >= percent * (F.col("all_a") + F.col("all_b"))) & (_estimate("packed_a", "packed_b", hashes) >= least)).select("a", "b").distinct()
-    links = links.union(confirmed(rest, compared=True)).checkpoint()
-    groups = connected_components(links)
+                     & ((100 + percent) * most >= percent * (F.col("all_a") + F.col("all_b"))) & (_estimate("packed_a", "packed_b", hashes) >= least)).select("a", "b", "component_a", "component_b").distinct()
+    joined = connected_components(confirmed(rest).select(F.col("component_a").alias("a"), F.col("component_b").alias("b")))
 
-    named = classes.join(groups, "node", "left").select("set_1", "set_2", "own", "least_id", F.coalesce("component", "node").alias("component"))
+    named = classes.join(groups, "node", "left").select("set_1", "set_2", "own", "least_id", F.coalesce("component", "node").alias("node"))
+    named = named.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = named.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("own").alias("head"))
     named = named.join(names, "component").select("set_1", "set_2", "component_id", "head")
     alone = profile.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
