@@ -57,10 +57,10 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, text)): i for text, i in content["model"]["vocab"].items() if text not in special}
     quick = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    exact = tokenizers.Tokenizer.from_file(tokenizer_file)
 
     def encode(text: str, long_runs: bool) -> np.ndarray:
         if long_runs:
+            exact = kept_in_worker(tokenizers.Tokenizer.from_file, tokenizer_file)
             return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
         return quick.encode_to_numpy(text, allowed_special="all")
 

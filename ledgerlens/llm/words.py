@@ -17,7 +17,7 @@ PUNCTUATION = np.array([b < 0x30 or 0x3A <= b <= 0x60 or 0x7B <= b <= 0x7F for b
 #: Bytes with A-Z in lower case.
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 18
 _PRIME = 0x9E3779B97F4A7C15
 _BYTE_KEYS = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
