@@ -1,10 +1,11 @@
 """Runs of lines that repeat within or across documents: the first copy stays, later ones are deleted.
 
 The documents are one long sequence of line numbers.  Its suffixes are put in order by prefix doubling: they are ranked by
-their first line, then by two, four and eight, each time by sorting the pairs of ranks of the halves.  Only lines and pairs that occur more than once
+their first line, then by two, four and so on, each time by sorting the pairs of ranks of the halves.  Only lines and pairs that occur more than once
 go on, since no other can be part of a repeat.
 
-Suffixes with a common prefix are neighbours in that order and form an interval.  A run counts from ``least_words`` words on.  So each
+Suffixes with a common prefix are neighbours in that order and form an interval.  A run counts from ``least_words`` words on: by default
+one repeated line of three words is enough, and only lines of one or two words (brackets, list marks, "Yes.") need a repeated neighbour to go.  So each
 line needs two intervals: of the shortest prefix with that many words that begins with the line, and of the one that ends with it.  Together these cover
 exactly the lines of all maximal repeated runs of that length, and all members of an interval but the first are later copies.
 
@@ -117,7 +118,7 @@ def _deleter(text_column: str, count_column: str):
     return run
 
 
-def without_repeated_lines(documents: DataFrame, least_words: int = 10, id_column: str = "doc_id", text_column: str = "text", count_column: str = "removed_lines") -> DataFrame:
+def without_repeated_lines(documents: DataFrame, least_words: int = 3, id_column: str = "doc_id", text_column: str = "text", count_column: str = "removed_lines") -> DataFrame:
     """The documents with later copies of repeated line runs deleted from the text, and how many lines that were."""
     spans = later_copies(documents, least_words, id_column, text_column).groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "lines")).alias("_spans"))
     spans = spans.withColumnsRenamed({c: f"_{c}" for c in DOCUMENT})
