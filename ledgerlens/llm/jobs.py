@@ -7,7 +7,10 @@ same on every machine.
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,9 +76,18 @@ def document_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFram
     return benchmark_overlap(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
 
 
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        checksums = pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in batch.column(at)], pa.int64())
+        yield batch.set_column(at, "ids_crc32", checksums)
+
+
 def document_packing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document's tokens laid out in sequences of up to 2,048, next to similar documents."""
-    return packed_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """Where every document's tokens lie in sequences of up to 2,048, next to similar documents, with a checksum of each piece's ids."""
+    pieces = packed_sequences(_table(spark, source_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    shape = ", ".join("ids_crc32 long" if f.name == "ids" else f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(_with_checksums, shape)
 
 
 def document_line_runs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ repeated rows are packed each by itself; equal scores go to the earlier document
 from __future__ import annotations
 
 import json
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -119,8 +118,8 @@ def packed_order(index: LexicalIndex, lengths: list[int], window: int) -> list[i
     return order
 
 
-def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int) -> Iterator[tuple[int, int, int, int, int, int]]:
-    """(document, start, length, checksum, sequence, offset) of every piece."""
+def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(document, start, length, sequence, offset) of every piece."""
     left = sum(map(len, ids))
     size, offset = window, 0
     for doc in order:
@@ -129,14 +128,14 @@ def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int)
             if not offset:
                 size = window if left >= window else 1 << (left.bit_length() - 1)
             n = min(len(own) - start, size - offset)
-            yield doc, start, n, zlib.crc32(own[start : start + n]), sequence, offset
+            yield doc, start, n, sequence, offset
             start, offset, left = start + n, offset + n, left - n
             if offset == size:
                 sequence, offset = sequence + 1, 0
 
 
 def _packer(tokenizer_file: str, window: int, end_id: int):
-    names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, sequence = kept_in_worker(byte_level_encoder, tokenizer_file), TaskContext.get().partitionId() << 33
@@ -146,10 +145,11 @@ def _packer(tokenizer_file: str, window: int, end_id: int):
             nonlocal sequence
             doc_ids, ids, words = held
             order = packed_order(LexicalIndex(words), [len(x) for x in ids], window)
-            doc, start, length, checksum, number, offset = map(np.array, zip(*_pieces(ids, order, window, sequence)))
+            doc, start, length, number, offset = map(np.array, zip(*_pieces(ids, order, window, sequence)))
+            own = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), np.concatenate([ids[d][s : s + n] for d, s, n in zip(doc, start, length)]))
             sequence = int(number[-1]) + 1
             sizes = np.array([len(x) for x in ids])
-            out = pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids).take(pa.array(doc)), *map(pa.array, (start, length, checksum, sizes[doc], number, offset))], names)
+            out = pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids).take(pa.array(doc)), *map(pa.array, (start, length)), own, *map(pa.array, (sizes[doc], number, offset))], names)
             for x in held:
                 x.clear()
             return out
@@ -160,7 +160,7 @@ def _packer(tokenizer_file: str, window: int, end_id: int):
             hashes, begins, ends = word_hashes(raw, rows, WHITE_SPACE)
             held[0].append(batch.column("doc_id"))
             held[2].extend(np.split(hashes, np.searchsorted(begins, rows[1:-1])))
-            new = [np.append(encode(x or "", long), np.uint32(end_id)).astype("<u4", copy=False)
+            new = [np.append(encode(x or "", long), np.uint32(end_id)).astype(np.int32)
                    for x, long in zip(batch.column("text").to_pylist(), rows_with_long_runs(rows, begins, ends))]
             held[1].extend(new)
             tokens += sum(map(len, new))
@@ -174,10 +174,12 @@ def _packer(tokenizer_file: str, window: int, end_id: int):
 
 
 def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per piece of a document: ``doc_id``, ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset``.
+    """One row per piece of a document: ``doc_id``, ``start``, ``length``, ``ids`` (its tokens), ``doc_tokens``, ``sequence_id`` and ``offset``.
+
+    A sequence is the ``ids`` of its pieces by ``offset``.
 
     ``tokenizer_file`` is a byte-level BPE file at a path that every executor has; ``end_id`` ends each document.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(_packer(tokenizer_file, window, end_id), f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return texts.mapInArrow(_packer(tokenizer_file, window, end_id), f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
