@@ -15,14 +15,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import benchmark_overlap
+from ledgerlens.llm.lexical_search import best_documents
 from ledgerlens.llm.line_runs import without_repeated_lines
 from ledgerlens.llm.near_duplicates import near_duplicate_groups
 from ledgerlens.llm.packing import packed_sequences
 from ledgerlens.llm.personal_data import personal_data_spans
 from ledgerlens.llm.quality import fit_quality, with_quality
 from ledgerlens.llm.secret_scan import fit_secret_network, secret_spans
+from ledgerlens.llm.source_divergence import source_divergence
 from ledgerlens.llm.token_counts import token_counts
 from ledgerlens.llm.top_inner_products import top_inner_products
+from ledgerlens.llm.toxic_spans import fit_toxicity, with_toxicity
 from ledgerlens.llm.url_rules import UNWANTED_HOST_WORDS, address_rule, host_word_rule, url_verdicts
 
 #: Hosts and path prefixes with their verdict.
@@ -59,9 +62,9 @@ def page_url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return url_verdicts(_table(spark, source_dir, "pages"), rules)
 
 
-def _held_out(doc_id: str = "doc_id") -> Column:
-    """A third of the ids, whose labels teach nothing and so measure the classifier."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def _held_out(parts: int = 3, part: int = 1, doc_id: str = "doc_id") -> Column:
+    """One of so many parts of the ids, whose labels teach nothing and so measure the classifier."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,3 +107,21 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every document holds addresses, card and phone numbers and other personal data."""
     return personal_data_spans(_table(spark, source_dir, "documents"))
+
+
+def document_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each source's word use is from that of the others in its language, and its 50 most typical terms."""
+    return source_divergence(_table(spark, source_dir, "documents"))
+
+
+def benchmark_lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's words best."""
+    return best_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is toxic, and where, by a tagger fitted on the labels of three quarters of the ids."""
+    documents, held_out = _table(spark, source_dir, "documents").select("doc_id", "text"), _held_out(4, 2)
+    model = fit_toxicity(documents, _table(spark, source_dir, "labels").where(~held_out))
+    rows = with_toxicity(documents, model, score_column="score")
+    return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
