@@ -155,7 +155,13 @@ class WordOdds(dict):
     def __missing__(self, word: bytes) -> float:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = odds = 0.0 if word == b"." else float(self.model.odds(np.array(self.model.evidence(word, self.label))))
+        if word == b".":
+            odds = 0.0
+        elif self.model.counts.keys().isdisjoint(evidence_keys(word)):
+            odds = 1.0
+        else:
+            odds = float(self.model.odds(np.array(self.model.evidence(word, self.label))))
+        self[word] = odds
         return odds
 
 
@@ -234,7 +240,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 10_000,
         return nothing
     chosen = [known.where(F.col("toxic") == x).orderBy(F.xxhash64("id"), "id").limit(sample) for x in (TOXIC, CLEAN)]
     texts = documents.select(F.col(id_column).alias("id"), utf8_text(text_column).alias("text"))
-    train = stored(texts.join(chosen[0].unionByName(chosen[1]), "id").select("text", "toxic").distinct())
+    # At most ``sample`` ids of each kind, so the texts themselves stay where they are.
+    train = stored(texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "id").select("text", "toxic").distinct())
     texts_of = {r["toxic"]: r["count"] for r in train.groupBy("toxic").count().collect()}
     if len(texts_of) < 2:
         return nothing
