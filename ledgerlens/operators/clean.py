@@ -63,6 +63,17 @@ AGING_SPEC = (
     ("aging_bucket", TEXT), ("doc_total", NUMBER), ("paid_to_date", NUMBER), ("outstanding", NUMBER),
 )
 
+#: The columns that cleaning reads of each export, and as what.
+EXPORT_SPECS = {
+    "sales": SALES_SPEC, "purchases": PURCHASES_SPEC, "inventory": INVENTORY_SPEC,
+    "products": PRODUCTS_SPEC, "ar": AGING_SPEC, "ap": AGING_SPEC,
+}
+
+
+def date_columns(dataset: str) -> set[str]:
+    return {name for name, kind in EXPORT_SPECS[dataset] if kind == DATE}
+
+
 WIDE_MONEY = "decimal(38,8)"
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.hierarchy import month_start
 from ledgerlens.operators import arima as arima_kernel
 from ledgerlens.operators.arima import Z_80, series_forecaster
 from ledgerlens.operators.sales import SUM4
@@ -100,13 +101,16 @@ def global_last_month(monthly_product_sales: DataFrame) -> DataFrame:
     return monthly_product_sales.agg(F.max("month").alias("last_month"))
 
 
-def demand_history_fill(monthly_product_sales: DataFrame, selection: DataFrame) -> DataFrame:
-    """Zero-filled monthly quantity per selected series, from its first month to the global last month."""
+def demand_history_fill(monthly_product_sales: DataFrame, selection: DataFrame, last_month: DataFrame | None = None) -> DataFrame:
+    """Zero-filled monthly quantity per selected series, from its first month to the global last month.
+
+    ``last_month`` may name a later last month than the sales have.
+    """
     monthly = _monthly_series(monthly_product_sales).select("company", "product_line", "month", "quantity")
     chosen = join_series(monthly, selection.select(*SERIES), "left_semi")
     first = chosen.groupBy(*SERIES).agg(F.min("month").alias("first_month"))
     spine = (
-        first.crossJoin(F.broadcast(global_last_month(monthly_product_sales)))
+        first.crossJoin(F.broadcast(last_month or global_last_month(monthly_product_sales)))
         .where(F.col("last_month").isNotNull())
         .select(*SERIES, "first_month",
                 F.explode(F.sequence("first_month", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"))
@@ -119,10 +123,10 @@ def demand_history_fill(monthly_product_sales: DataFrame, selection: DataFrame)
     )
 
 
-def forecast_horizon(monthly_product_sales: DataFrame, periods: int = HORIZON) -> DataFrame:
+def forecast_horizon(monthly_product_sales: DataFrame, periods: int = HORIZON, last_month: DataFrame | None = None) -> DataFrame:
     """The ``periods`` month starts after the global last month; none if nothing is dated."""
     return (
-        global_last_month(monthly_product_sales)
+        (last_month or global_last_month(monthly_product_sales))
         .where(F.col("last_month").isNotNull())
         .select(F.explode(F.sequence(F.lit(1), F.lit(periods))).alias("step"), "last_month")
         .select(F.col("step").cast("int"), F.add_months("last_month", F.col("step")).alias("forecast_month"))
@@ -236,11 +240,11 @@ def forecast_results(history: DataFrame, trailing: DataFrame, arima: DataFrame,
     ).orderBy(*[F.col(c).asc_nulls_last() for c in ("company", "product_line", "forecast_month")])
 
 
-def build_forecast(monthly_product_sales: DataFrame, top_n: int = TOP_N, periods: int = HORIZON) -> dict[str, DataFrame]:
+def build_forecast(monthly_product_sales: DataFrame, top_n: int = TOP_N, periods: int = HORIZON, last_month: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every stage of the forecast, as lazy DataFrames sharing one monthly report."""
     selection = forecast_series_selection(monthly_product_sales, top_n)
-    history = demand_history_fill(monthly_product_sales, selection)
-    horizon = forecast_horizon(monthly_product_sales, periods)
+    history = demand_history_fill(monthly_product_sales, selection, last_month)
+    horizon = forecast_horizon(monthly_product_sales, periods, last_month)
     trailing = trailing_average_forecast(history, horizon)
     arima = arima_forecast(history, horizon, periods=periods)
     routing = forecast_model_routing(selection, history, arima)
@@ -262,3 +266,38 @@ def forecast_bands(results: DataFrame, width: int = 55) -> DataFrame:
 
 def forecast_preview(results: DataFrame, n: int = 15) -> DataFrame:
     return results.orderBy(*[F.col(c).asc_nulls_last() for c in ("company", "product_line", "forecast_month")]).limit(n)
+
+
+def forecast_backtest(monthly_product_sales: DataFrame, periods: int = HORIZON) -> DataFrame:
+    """The forecast of the last ``periods`` known months, made from earlier sales alone, beside what was sold.
+
+    Which series are forecast, and by which model, is decided from the earlier sales as well, so the held-out months can't leak in.
+    """
+    origin = global_last_month(monthly_product_sales).select(F.add_months("last_month", -periods).alias("last_month"))
+    earlier = monthly_product_sales.crossJoin(F.broadcast(origin)).where(F.col("month") <= F.col("last_month")).drop("last_month")
+    results = build_forecast(earlier, periods=periods, last_month=origin)["results"].withColumnRenamed("forecast_month", "month")
+    sold = _monthly_series(monthly_product_sales).select(*SERIES, "month", F.col("quantity").alias("sold"))
+    actual = F.coalesce("sold", F.lit(0)).cast(SUM4)
+    return join_series(results, sold, "left", extra=("month",)).select(
+        *SERIES, "month", "model_used", "training_months", "forecast_quantity", actual.alias("actual_quantity"),
+        F.abs(F.col("forecast_quantity") - actual.cast("double")).alias("absolute_error"),
+        actual.cast("double").between(F.col("lower_bound"), F.col("upper_bound")).alias("in_band"),
+    ).orderBy(*[F.col(c).asc_nulls_last() for c in ("company", "product_line", "month")])
+
+
+def stock_projection(results: DataFrame, fact_inventory: DataFrame, fact_purchases: DataFrame) -> DataFrame:
+    """The forecast beside stock on hand and deliveries due, added up month by month; below zero, a line runs short.
+
+    Stock and open orders are summed per series before they meet the forecast, so several warehouses or orders never repeat a row.
+    """
+    months = Window.partitionBy()
+    stock = (fact_inventory.where(F.col("month").isNotNull()).groupBy(*SERIES, "month").agg(F.sum("on_hand_qty").alias("stock"))
+             .withColumn("latest", F.max("month").over(months)).where("month = latest").select(*SERIES, "stock"))
+    due = (fact_purchases.where(~F.col("has_actual_delivery_date")).withColumn("forecast_month", month_start("expected_deliv_date"))
+           .groupBy(*SERIES, "forecast_month").agg(F.sum("quantity").alias("due")))
+    rows = join_series(join_series(results, stock, "left"), due, "left", extra=("forecast_month",))
+    on_hand, incoming = (F.coalesce(c, F.lit(0)).cast(SUM4) for c in ("stock", "due"))
+    so_far = Window.partitionBy(*SERIES).orderBy("forecast_month")
+    rows = rows.select(*SERIES, "forecast_month", "forecast_quantity", on_hand.alias("on_hand_quantity"), incoming.alias("incoming_quantity"))
+    projected = (F.col("on_hand_quantity") + F.sum("incoming_quantity").over(so_far)).cast("double") - F.sum("forecast_quantity").over(so_far)
+    return rows.withColumn("projected_quantity", projected).orderBy(*[F.col(c).asc_nulls_last() for c in ("company", "product_line", "forecast_month")])

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.arith import tolerance_mismatch
+from ledgerlens.functions.headers import standardize_columns
+from ledgerlens.functions.parsing import datetime_from_clean, number_from_stripped, strip_number
+from ledgerlens.functions.text import SHEET_NULL_TOKENS, strip_whitespace
+from ledgerlens.operators.clean import EXPORT_SPECS, NUMBER, TEXT
 
 MEDIUM = "medium"
 
@@ -257,3 +261,24 @@ def item_master_coverage(facts: dict[str, DataFrame], dim_product: DataFrame) ->
                        F.coalesce(lack["lines_without_master"], F.lit(0)).cast("long").alias("lines_without_master")))
         out = one if out is None else out.unionByName(one)
     return out.orderBy("table_name", F.col("company").asc_nulls_last())
+
+
+def unreadable_values(raw: DataFrame, dataset: str, source_table: str) -> DataFrame:
+    """The raw numbers and dates of an export that cleaning turns to null, and how many lines hold each.
+
+    One pass over the export: each line gives a list of its own unreadable cells, which most lines leave empty.
+    """
+    spec = [(name, kind) for name, kind in EXPORT_SPECS[dataset] if kind != TEXT]
+    named = standardize_columns(raw, source_table)
+    trimmed = named.select(*(strip_whitespace(name).alias(name) for name, _ in spec))
+    # The rules refer to plain columns, as in cleaning.
+    stripped = trimmed.select("*", *(strip_number(name).alias(f"_{name}") for name, kind in spec if kind == NUMBER))
+
+    def unreadable(name: str, kind: str) -> Column:
+        parsed = number_from_stripped(f"_{name}") if kind == NUMBER else datetime_from_clean(name)
+        lost = parsed.isNull() & ~F.col(name).isin(*SHEET_NULL_TOKENS)
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("value_kind"), F.when(lost, F.col(name)).alias("raw_value"))
+
+    cells = F.filter(F.array(*(unreadable(*c) for c in spec)), lambda x: x["raw_value"].isNotNull())
+    return (stripped.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value_kind", "cell.raw_value")
+            .agg(F.count("*").alias("line_count")).select(F.lit(source_table).alias("source_table"), "column_name", "value_kind", "raw_value", "line_count"))

@@ -148,3 +148,23 @@ def approx_monthly_customer_counts(fact_sales: DataFrame, rsd: float = 0.01) ->
         )
         .orderBy(*asc("company", "month"))
     )
+
+
+def sales_period_rollup(fact_sales: DataFrame) -> DataFrame:
+    """Sales totals with exact customer and product-line counts per month, quarter and year, for each company and for all together.
+
+    The lines are added up once per company, month, customer and product line.  Each such row then counts in six periods and scopes, so a
+    customer who buys in three months is one customer of the quarter.
+    """
+    dated = fact_sales.where(F.col("month").isNotNull())
+    base = dated.groupBy("company", "month", "cust_name", "product_line").agg(
+        F.sum("quantity").alias("quantity"), F.sum("total_idr").alias("total_idr"), F.sum("gross_profit_idr").alias("gross_profit_idr"), F.count("*").alias("lines"))
+    periods = F.array(*(F.struct(F.lit(p).alias("period_type"), F.trunc("month", p).alias("period_start")) for p in ("month", "quarter", "year")))
+    scopes = F.array(F.struct(F.lit("company").alias("scope"), F.col("company")), F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("company")))
+    spread = base.withColumn("period", F.explode(periods)).withColumn("of", F.explode(scopes))
+    return (
+        spread.groupBy("of.scope", "of.company", "period.period_type", "period.period_start")
+        .agg(dsum("quantity").alias("quantity_sold"), dsum("total_idr").alias("revenue_idr"), dsum("gross_profit_idr", SUM8).alias("gross_profit_idr"),
+             F.sum("lines").alias("invoice_line_count"), F.count_distinct("cust_name").alias("customer_count"), F.count_distinct("product_line").alias("product_line_count"))
+        .orderBy("scope", *asc("company"), "period_type", "period_start")
+    )

@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
 from ledgerlens.session import checkpoint_root
+from ledgerlens.sources.csv_tables import read_csv, write_csv
 from ledgerlens.sources.exports import EXPORTS, MissingExportError, export_inventory, export_of_books, read_all_exports, scan_export_books
+from ledgerlens.sources.staging import STAGING_TABLES, read_staging_table, staged, write_staging_table
 
 PROCESSED = "processed"
 TABLES = "tables"
@@ -78,10 +81,10 @@ def default_output_root(spark: SparkSession, job: str, source_dir: str) -> str:
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write one table, replacing whatever an earlier run left at the path."""
-    writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
-    writer.save(path)
+        write_csv(df, path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
 
 
 # Independent writes are submitted together so small tables do not wait on each other;
@@ -97,11 +100,9 @@ def write_tables(frames: dict[str, DataFrame], folder: str, fmt: str = "parquet"
             f.result()
 
 
-def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.load(path)
+def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:
+    """Read one written table; CSV needs the schema that it was written with."""
+    return read_csv(spark, path, schema) if fmt == "csv" else spark.read.format(fmt).load(path)
 
 
 def _counts(rows: list[tuple], names: tuple[str, ...], frames: list[DataFrame], count_name: str = "row_count") -> DataFrame:
@@ -122,7 +123,7 @@ def write_cleaned_layer(spark: SparkSession, raw: dict[str, DataFrame], output_r
     """Clean every export, write it to ``processed/`` and return the tables read back."""
     cleaned = clean.clean_exports(raw)
     write_tables(cleaned, f"{output_root}/{PROCESSED}", fmt)
-    return {name: read_table(spark, f"{output_root}/{PROCESSED}/{name}", fmt) for name in cleaned}
+    return {name: read_table(spark, f"{output_root}/{PROCESSED}/{name}", fmt, df.schema) for name, df in cleaned.items()}
 
 
 def shared_facts(spark: SparkSession, raw: dict[str, DataFrame], names: tuple[str, ...]) -> dict[str, DataFrame]:
@@ -193,10 +194,10 @@ def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], root: str, fmt: str) -> tuple[dict, dict]:
-    facts = write_cleaned_layer(spark, raw, root, fmt if fmt == "parquet" else "parquet")
+    facts = write_cleaned_layer(spark, raw, root)
     results = build_results(facts, root)
     write_tables({name: results[name] for name in RESULT_NAMES}, f"{root}/{TABLES}", fmt)
-    written = {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt) for name in RESULT_NAMES}
+    written = {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt, results[name].schema) for name in RESULT_NAMES}
     return facts, written
 
 
@@ -213,16 +214,57 @@ def _layers(facts: dict[str, DataFrame], written: dict[str, DataFrame]) -> DataF
     return _counts(rows, ("layer", "table_name"), frames)
 
 
+def _column_counts(table: DataFrame, layer: str, name: str) -> DataFrame:
+    """One row per column of a table: its place, its type, and how many rows and values the table holds."""
+    types = F.array(*(F.struct(F.lit(i + 1).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"))
+                      for i, f in enumerate(table.schema)))
+    counts = table.agg(F.count("*").alias("row_count"), F.array(*(F.count(f"`{c}`") for c in table.columns)).alias("values"))
+    return counts.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", F.explode(F.arrays_zip(types.alias("column"), F.col("values"))).alias("x")).select(
+        "layer", "table_name", "x.column.*", "row_count", F.col("x.values").alias("non_null_count"))
+
+
+def export_layers_csv(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write the six cleaned tables and the fifteen results as CSV; list every column with the type to read it back with.
+
+    The tables are cleaned and built once, as Parquet in a folder of this run's own.  All counts are taken from the CSV files as read back.
+    """
+    root = output_root or default_output_root(spark, "export_layers_csv", source_dir)
+    facts, results = _export(spark, read_all_exports(spark, source_dir), f"{checkpoint_root(spark)}/ledgerlens-facts/{uuid.uuid4().hex}", "parquet")
+    counts = []
+    for layer, tables in ((PROCESSED, facts), (TABLES, results)):
+        write_tables({f"{name}.csv": df for name, df in tables.items()}, f"{root}/{layer}", "csv")
+        counts += [_column_counts(read_csv(spark, f"{root}/{layer}/{name}.csv", df.schema), layer, name) for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, counts).select("layer", "table_name", "position", "column_name", "column_type", "row_count", "non_null_count")
+
+
+def staging_tables(spark: SparkSession, source_dir: str, database: str | None = None, location: str | None = None) -> DataFrame:
+    """Load the six exports into the catalog's staging tables, and clean each from there.
+
+    ``database`` is the current one unless given; the files go to ``location``, by default a folder of this job and source.
+    """
+    location = location or default_output_root(spark, "staging_tables", source_dir)
+    raw = read_all_exports(spark, source_dir)
+    parts = []
+    for _, dataset, cleaner in clean.CLEANED_TABLES:
+        table = f"{database}.{STAGING_TABLES[dataset]}" if database else STAGING_TABLES[dataset]
+        write_staging_table(staged(raw[dataset], clean.date_columns(dataset)), table, location)
+        rows = spark.read.table(table).agg(F.count("*").alias("row_count"))
+        cleaned = cleaner(read_staging_table(spark, table, dataset)).agg(F.count("*").alias("cleaned_count"))
+        parts.append(rows.crossJoin(cleaned).select(F.lit(STAGING_TABLES[dataset]).alias("staging_table"), F.lit(EXPORTS[dataset].table).alias("source_table"), "row_count", "cleaned_count"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def reports_from_workbooks(spark: SparkSession, source_dir: str, output_root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """``export_layers`` for exports that arrive as Excel workbooks.
 
-    The workbooks are decoded once, to ``work/`` under the root.  A sheet without a needed header, or a dataset without any
-    workbook, fails there, before a table is written.
+    The workbooks are decoded once, to a folder of this run's own.  A sheet without a needed header, or a dataset without any
+    workbook, fails there, before anything under the root changes.
     """
     root = output_root or default_output_root(spark, "reports_from_workbooks", source_dir)
     rows = scan_export_books(spark.read.parquet(f"{source_dir.rstrip('/')}/export_books.parquet"))
-    write_table(rows, f"{root}/work/book_rows")
-    rows = read_table(spark, f"{root}/work/book_rows")
+    decoded = f"{checkpoint_root(spark)}/ledgerlens-books/{uuid.uuid4().hex}"
+    write_table(rows, decoded)
+    rows = read_table(spark, decoded)
     missing = set(EXPORTS) - {r[0] for r in rows.select("dataset").distinct().collect()}
     if missing:
         raise MissingExportError(f"no workbook holds {sorted(missing)}")
@@ -234,7 +276,7 @@ def publish_dashboard(spark: SparkSession, results: dict[str, DataFrame], root:
     sources = dict(results)
     sources["executive_summary"] = kpis.executive_summary(results["working_capital_kpis"])
     write_tables({sheet: sources[source] for sheet, source in DASHBOARD_SHEETS}, f"{root}/{DASHBOARD}", fmt)
-    frames = [read_table(spark, f"{root}/{DASHBOARD}/{sheet}", fmt) for sheet, _ in DASHBOARD_SHEETS]
+    frames = [read_table(spark, f"{root}/{DASHBOARD}/{sheet}", fmt, sources[source].schema) for sheet, source in DASHBOARD_SHEETS]
     return _counts(list(DASHBOARD_SHEETS), ("sheet_name", "source_query"), frames)
 
 

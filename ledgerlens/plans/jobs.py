@@ -8,11 +8,14 @@ them and returns the report as a lazy DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_text
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
+from ledgerlens.sources.exports import EXPORTS
 from ledgerlens.sources.exports import load_exports as _load_exports
 from ledgerlens.sources.exports import read_all_exports, read_export, scan_export_books
 from ledgerlens.plans import batch
@@ -101,6 +104,11 @@ def approx_monthly_customer_counts(spark: SparkSession, source_dir: str) -> Data
     return sales.approx_monthly_customer_counts(clean_sales(spark, source_dir))
 
 
+def sales_period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per month, quarter and year, by company and for all."""
+    return sales.sales_period_rollup(clean_sales(spark, source_dir))
+
+
 # Purchasing
 
 def purchase_supplier_product(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,14 +254,23 @@ def top_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.top_quality_issues(data_quality_report(spark, source_dir))
 
 
+def unreadable_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw numbers and dates that cleaning can't read, most frequent first, to be corrected where they come from."""
+    found = [quality.unreadable_values(read_export(spark, source_dir, dataset), dataset, spec.table) for dataset, spec in EXPORTS.items()]
+    return reduce(DataFrame.unionByName, found).orderBy(F.desc("line_count"), "source_table", "column_name", "raw_value")
+
+
 # Demand forecast
 
-def _forecast(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _monthly_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     # The monthly report is small (company x month x line) and feeds every forecast
     # stage, so its lineage is cut once with a reliable checkpoint.
     checkpoint_root(spark)
-    monthly = sales.monthly_product_sales(clean_sales(spark, source_dir)).checkpoint()
-    return forecast.build_forecast(monthly)
+    return sales.monthly_product_sales(clean_sales(spark, source_dir)).checkpoint()
+
+
+def _forecast(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return forecast.build_forecast(_monthly_demand(spark, source_dir))
 
 
 def forecast_series_selection(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -296,6 +313,16 @@ def forecast_preview(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast.forecast_preview(forecast_results(spark, source_dir))
 
 
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the forecast would have been off in the last three months."""
+    return forecast.forecast_backtest(_monthly_demand(spark, source_dir))
+
+
+def stock_projection(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which product lines run short in the next three months, given stock and open orders."""
+    return forecast.stock_projection(forecast_results(spark, source_dir), clean_inventory(spark, source_dir), clean_purchases(spark, source_dir))
+
+
 # Batch run, publishing and streaming
 
 def clean_all(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,6 +337,14 @@ def export_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.export_layers(spark, source_dir)
 
 
+def export_layers_csv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.export_layers_csv(spark, source_dir)
+
+
+def staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return batch.staging_tables(spark, source_dir)
+
+
 def dashboard_bundle(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.dashboard_bundle(spark, source_dir)
 

@@ -73,14 +73,18 @@ def export_path(source_dir: str, table: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table}.{fmt}"
 
 
-def _read_table(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    reader = spark.read
-    if fmt == "csv":
-        # No schema inference: every cell stays a string, and nothing is read as null
-        # here so the token rule below decides alone.
-        reader = reader.option("header", True).option("inferSchema", False).option("nullValue", None)
-        return reader.csv(path)
-    return reader.format(fmt).load(path)
+def declared_schema(spec: ExportSpec, found: T.StructType) -> T.StructType:
+    """All columns of an export as text, extra ones included; position columns, and those that the file itself types, keep their type."""
+    typed = {f.name: f.dataType for f in found if not isinstance(f.dataType, T.StringType)}
+    return T.StructType([T.StructField(f.name, typed.get(f.name, T.StringType())) for f in found])
+
+
+def _read_table(spark: SparkSession, path: str, fmt: str, spec: ExportSpec) -> DataFrame:
+    # Only the header is read here; nothing in it is inferred from values.
+    reader = spark.read.format(fmt).options(**({"header": True, "escape": '"', "multiLine": True} if fmt == "csv" else {}))
+    found = reader.load(path).schema
+    check_required(found.names, spec)
+    return reader.schema(declared_schema(spec, found)).load(path)
 
 
 def read_export(spark: SparkSession, source_dir: str, dataset: str, fmt: str = "parquet") -> DataFrame:
@@ -92,19 +96,11 @@ def read_export(spark: SparkSession, source_dir: str, dataset: str, fmt: str = "
     spec = EXPORTS[dataset]
     path = export_path(source_dir, spec.table, fmt)
     try:
-        df = _read_table(spark, path, fmt)
+        df = _read_table(spark, path, fmt, spec)
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         raise MissingExportError(f"export {spec.table!r} not found at {path}") from exc
-    check_required(df, spec)
-    return as_text(df)
-
-
-def read_staged(spark: SparkSession, table: str, dataset: str) -> DataFrame:
-    """One export that was staged as a catalog table, as ``read_export`` gives it."""
-    df = spark.read.table(table)
-    check_required(df, EXPORTS[dataset])
     return as_text(df)
 
 
@@ -140,8 +136,8 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def check_required(df: DataFrame, spec: ExportSpec) -> None:
-    missing = [c for c in spec.required if c not in df.columns]
+def check_required(columns: list[str], spec: ExportSpec) -> None:
+    missing = [c for c in spec.required if c not in columns]
     if missing:
         raise MissingColumnError(f"export {spec.table!r} lacks required columns {missing}")
 

@@ -1,40 +1,35 @@
 """Keep the monthly sales summary current while sales lines arrive as a stream.
 
-Sales export files are read with Structured Streaming, one or more files per
-micro-batch.  Each micro-batch, in ``foreachBatch``:
-
-1. parses the lines and drops copies inside the batch;
-2. drops lines already stored by earlier batches, with an anti-join against
-   only the months the batch touches (the store is partitioned by month, so
-   that read is pruned to those partitions);
-3. writes the new unique lines to ``lines/month=.../batch=<id>``;
-4. recomputes the summary rows of the touched months from the stored lines and
-   overwrites just those month partitions of ``summary/``.
-
-Late lines, dated months before lines already seen, simply touch an older month,
-which is recomputed; nothing is dropped for lateness and no watermark is needed.
-Every write replaces exactly the partitions named by the batch id or the
-touched months, so a micro-batch replayed after a failure rewrites the same
-files: with the stream checkpoint, a restart resumes without counting a line
-twice or losing one.  The months touched by one batch are collected to the
-driver; that list is bounded by the date span, not by the data.
+Sales export files are read with Structured Streaming, one or more files per micro-batch.  The state holds what can be merged:
+
+* ``keys``: a 128-bit hash of every line counted so far, by month, so that a copy is known however late it comes;
+* ``sums``: what each batch added to the sums of a company's month;
+* ``names``: the customers and product lines that each batch saw in a company's month;
+* ``files``: each file that was read, with its size and time of change.
+
+A micro-batch drops its lines that are copies, which takes the hashes of only the months it touches, and adds its own sums and names.  No
+month is computed anew, however late a line comes.  The summary merges sums and names when it is asked for.
+
+Every batch writes to folders of its own number.  One that is repeated after a failure replaces them, so with the stream's checkpoint no
+line is counted twice or lost.  A file that was replaced after it was read can't be taken back out of the sums: the state is then built anew
+from all files, beside the old one.
 """
 
 from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.clean import SALES_SPEC, derive_sales, parse_export
-from ledgerlens.operators.sales import monthly_sales_summary
+from ledgerlens.operators.sales import SUM4, SUM8, asc, dsum, sales_ratios
 from ledgerlens.session import checkpoint_root
-from ledgerlens.sources.exports import EXPORTS, as_text
+from ledgerlens.sources.exports import as_text
 
-# Version of the stored-line and summary layout; a release that changes parsing or
-# the layout bumps it so it does not resume from state written by older code.
-STATE_VERSION = "v1"
+# Version of the state's layout; a release that changes parsing or the layout
+# bumps it so it does not resume from state written by older code.
+STATE_VERSION = "v2"
 
 LINE_COLUMNS = [name for name, _ in SALES_SPEC]
 SUMMARY_COLUMNS = [
@@ -42,6 +37,16 @@ SUMMARY_COLUMNS = [
     "customer_count", "product_line_count", "invoice_line_count", "avg_selling_price_idr", "gross_margin_pct",
 ]
 
+KEYS = "month date, a long, b long, batch long"
+SUMS = f"company string, month date, quantity {SUM4}, total_usd {SUM4}, total_idr {SUM4}, cogs_idr {SUM8}, gross_profit_idr {SUM8}, lines long, batch long"
+NAMES = "company string, month date, cust_name string, product_line string, batch long"
+FILES = "file_path string, file_size long, file_modification_time timestamp, batch long"
+FILE_COLUMNS = ("file_path", "file_size", "file_modification_time")
+
+
+class ReplacedFileError(RuntimeError):
+    """A file was replaced after it was read, and others are gone that a new start would need."""
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -50,16 +55,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
-def _month_key(parsed: DataFrame) -> DataFrame:
-    """Partition key of a line: its invoice month as yyyyMM (an integer, so it reads back typed)."""
-    d = F.col("inv_date").cast("date")
-    return parsed.withColumn("month_key", (F.year(d) * 100 + F.month(d)).cast("int"))
-
-
-def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFrame:
-    o = old.select(*[F.col(c).alias(f"_o_{c}") for c in cols])
-    cond = [new[c].eqNullSafe(o[f"_o_{c}"]) for c in cols]
-    return new.join(o, cond, "left_anti")
+def _line_hash() -> list[Column]:
+    """Two hashes of a parsed line that collide independently; nulls are told apart by their places."""
+    nulls = F.concat(*(F.isnull(c).cast("int").cast("string") for c in LINE_COLUMNS))
+    return [F.xxhash64(F.lit(salt), nulls, *LINE_COLUMNS).alias(salt) for salt in ("a", "b")]
 
 
 class SalesSummaryStream:
@@ -68,58 +67,78 @@ class SalesSummaryStream:
     def __init__(self, spark: SparkSession, state_root: str):
         self.spark = spark
         self.root = state_root.rstrip("/")
-        self.lines = f"{self.root}/lines"
-        self.summary = f"{self.root}/summary"
         self.checkpoint = f"{self.root}/checkpoint"
 
+    def stored(self, table: str, schema: str) -> DataFrame:
+        """A table of the state; empty before its first batch, or if the first write was interrupted."""
+        path = f"{self.root}/{table}"
+        return self.spark.read.schema(schema).parquet(path) if _exists(self.spark, path) else self.spark.createDataFrame([], schema)
+
+    def _add(self, rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
+        rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.root}/{table}/batch={batch_id}")
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        parsed = _month_key(parse_export(as_text(batch), SALES_SPEC, "sales_hist").distinct())
-        dated = parsed.where(F.col("month_key").isNotNull())
-        touched = sorted(r[0] for r in dated.select("month_key").distinct().collect())
-        if not touched:
+        if "_metadata_file" in batch.columns:
+            self._add(batch.select("_metadata_file.*").distinct(), "files", batch_id)
+            batch = batch.drop("_metadata_file")
+        lines = parse_export(as_text(batch), SALES_SPEC, "sales_hist").distinct()
+        new = derive_sales(lines.select("*", F.struct(*_line_hash()).alias("key"))).where(F.col("month").isNotNull())
+        # The batch's months are few, bounded by the date span.
+        months = [r[0] for r in new.select("month").distinct().collect()]
+        if not months:
             return
-        keyed = dated.withColumn("batch", F.lit(batch_id)).schema
-        if _exists(spark, self.lines):
-            # The declared schema also reads a folder that an interrupted first write left empty.
-            earlier = (spark.read.schema(keyed).parquet(self.lines)
-                       .where(F.col("month_key").isin(touched) & (F.col("batch") < F.lit(batch_id))))
-            fresh = _null_safe_anti(dated, earlier, LINE_COLUMNS + ["month_key"])
-        else:
-            fresh = dated
-        (fresh.withColumn("batch", F.lit(batch_id)).hint("rebalance")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_key", "batch").parquet(self.lines))
-        stored = spark.read.schema(keyed).parquet(self.lines).where(F.col("month_key").isin(touched))
-        summary = monthly_sales_summary(derive_sales(stored.select(*LINE_COLUMNS)))
-        (summary.withColumn("month_key", (F.year("month") * 100 + F.month("month")).cast("int"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_key").parquet(self.summary))
+        known = self.stored("keys", KEYS).where(F.col("month").isin(months) & (F.col("batch") < batch_id)).select("month", F.struct("a", "b").alias("key"))
+        fresh = new.join(known, ["month", "key"], "left_anti").persist()
+        try:
+            group = fresh.groupBy("company", "month")
+            self._add(group.agg(*(F.sum(c).alias(c) for c in ("quantity", "total_usd", "total_idr", "cogs_idr", "gross_profit_idr")), F.count("*").alias("lines")), "sums", batch_id)
+            self._add(fresh.select("company", "month", "cust_name", "product_line").distinct(), "names", batch_id)
+            # Last, so that a batch whose sums are missing is never taken for known.
+            self._add(fresh.select("month", "key.*").repartition("month"), "keys", batch_id, "month")
+        finally:
+            fresh.unpersist()
 
     def result(self) -> DataFrame:
-        headers = EXPORTS["sales"].required
-        nothing = self.spark.createDataFrame([], ", ".join(f"`{h}` string" for h in headers))
-        empty = monthly_sales_summary(derive_sales(parse_export(nothing, SALES_SPEC, "sales_hist"))).select(*SUMMARY_COLUMNS)
-        if not _exists(self.spark, self.summary):
-            return empty
-        return (self.spark.read.schema(empty.schema).parquet(self.summary).select(*SUMMARY_COLUMNS)
-                .orderBy(F.col("company").asc_nulls_last(), "month"))
+        """The current summary, merged from what all batches added."""
+        parts = self.stored("sums", SUMS).unionByName(self.stored("names", NAMES), allowMissingColumns=True)
+        summary = parts.groupBy("company", "month").agg(
+            dsum("quantity").alias("quantity_sold"), dsum("total_usd").alias("revenue_usd"), dsum("total_idr").alias("revenue_idr"),
+            dsum("cogs_idr", SUM8).alias("cogs_idr"), dsum("gross_profit_idr", SUM8).alias("gross_profit_idr"),
+            F.count_distinct("cust_name").alias("customer_count"), F.count_distinct("product_line").alias("product_line_count"), F.sum("lines").alias("invoice_line_count"))
+        return summary.where("invoice_line_count > 0").withColumns(sales_ratios()).select(*SUMMARY_COLUMNS).orderBy(*asc("company", "month"))
+
+
+def _current_state(spark: SparkSession, source_glob: str, state_root: str) -> SalesSummaryStream:
+    """The newest state whose files are all as they were when they were read, or a new one."""
+    number = 0
+    while _exists(spark, f"{state_root}/{number + 1}"):
+        number += 1
+    stream = SalesSummaryStream(spark, f"{state_root}/{number}")
+    read = stream.stored("files", FILES).select(*FILE_COLUMNS).distinct()
+    present = spark.read.format("binaryFile").load(source_glob).select("_metadata.*").select("file_path", *(F.col(c).alias(f"_{c}") for c in FILE_COLUMNS[1:]))
+    both = read.join(present, "file_path", "left").withColumn("same", F.expr("_file_size = file_size and _file_modification_time = file_modification_time"))
+    changed, gone = both.agg(F.count_if(~F.col("same")), F.count_if(F.col("same").isNull())).first()
+    if not changed:
+        return stream
+    if gone:
+        raise ReplacedFileError(f"{changed} sales files were replaced after they were read; {gone} others that their lines were summed with are gone from {source_glob}")
+    return SalesSummaryStream(spark, f"{state_root}/{number + 1}")
 
 
 def run_sales_stream(spark: SparkSession, source_glob: str, state_root: str, fmt: str = "parquet",
                      files_per_batch: int = 1) -> DataFrame:
     """Process every sales file available under ``source_glob`` and return the current summary.
 
-    Runs with an ``availableNow`` trigger, so it stops once caught up; calling it
-    again later processes only files that arrived since, from the checkpoint.
+    Runs with an ``availableNow`` trigger, so it stops once caught up; calling it again later processes only files that arrived since, from
+    the checkpoint.  Files may go once they are read, unless another one is replaced.
     """
-    stream = SalesSummaryStream(spark, state_root)
+    stream = _current_state(spark, source_glob, state_root.rstrip("/"))
     schema = spark.read.format(fmt).load(source_glob).schema
     reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
     if fmt == "csv":
         reader = reader.option("header", True)
     query = (
-        reader.load(source_glob).writeStream
+        reader.load(source_glob).select("*", F.struct(*(f"_metadata.{c}" for c in FILE_COLUMNS)).alias("_metadata_file")).writeStream
         .foreachBatch(stream.process_batch)
         .option("checkpointLocation", stream.checkpoint)
         .trigger(availableNow=True)
@@ -130,11 +149,7 @@ def run_sales_stream(spark: SparkSession, source_glob: str, state_root: str, fmt
 
 
 def sales_stream_monthly_summary(spark: SparkSession, source_dir: str, state_root: str | None = None) -> DataFrame:
-    """Stream the sales export of ``source_dir`` into the monthly summary, resuming from its checkpoint.
-
-    Without a ``state_root``, the state belongs to these very files: an export replaced by another starts anew.
-    """
-    files = spark.read.format("binaryFile").load(f"{source_dir.rstrip('/')}/sales_hist*.parquet").select("path", "length", "modificationTime")
-    tag = hashlib.sha1(repr(sorted(map(tuple, files.collect()))).encode()).hexdigest()[:12]
-    root = state_root or f"{checkpoint_root(spark)}/ledgerlens-stream/sales_monthly_summary/{STATE_VERSION}/{tag}"
-    return run_sales_stream(spark, f"{source_dir.rstrip('/')}/sales_hist*.parquet", root)
+    """Stream the sales exports of ``source_dir`` into the monthly summary, resuming where the last call stopped."""
+    source = f"{source_dir.rstrip('/')}/sales_hist*.parquet"
+    tag = hashlib.sha1(source.encode()).hexdigest()[:12]
+    return run_sales_stream(spark, source, state_root or f"{checkpoint_root(spark)}/ledgerlens-stream/sales_monthly_summary/{STATE_VERSION}/{tag}")

@@ -1,9 +1,13 @@
 import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+
 from ledgerlens.operators import clean, sales
 from ledgerlens.plans import batch
-from ledgerlens.sources.exports import read_export
-from ledgerlens.streaming.sales_stream import SalesSummaryStream, run_sales_stream
+from ledgerlens.sources.exports import as_text, read_export
+from ledgerlens.streaming.sales_stream import ReplacedFileError, SalesSummaryStream, run_sales_stream, sales_stream_monthly_summary
 from oracle import row_key
 
 
@@ -59,6 +63,57 @@ def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     assert once == rows_of(expected)
 
 
+def sales_summary(spark, source_dir):
+    return rows_of(sales.monthly_sales_summary(clean.clean_sales(read_export(spark, source_dir, "sales"))))
+
+
+def test_default_state_resumes_and_notices_replaced_files(spark, small_dir, scratch, monkeypatch):
+    batches = []
+    process = SalesSummaryStream.process_batch
+    monkeypatch.setattr(SalesSummaryStream, "process_batch", lambda self, batch, n: (batches.append(batch.count()), process(self, batch, n)))
+    table = pq.read_table(f"{small_dir}/sales_hist.parquet")
+    half, n = table.num_rows // 2, table.num_rows
+    pq.write_table(table.slice(0, half), f"{scratch}/sales_hist.parquet")
+    assert rows_of(sales_stream_monthly_summary(spark, scratch)) == sales_summary(spark, scratch)
+    assert rows_of(sales_stream_monthly_summary(spark, scratch)) == sales_summary(spark, scratch) and batches == [half]
+    # Another file arrives: only that one is read.
+    pq.write_table(table.slice(half - 50, 300), f"{scratch}/sales_hist_2.parquet")
+    sales_stream_monthly_summary(spark, scratch)
+    assert batches == [half, 300]
+    # The first is replaced by the whole export: lines that only the old one had must go, so all is read anew.
+    pq.write_table(table.slice(10), f"{scratch}/sales_hist.parquet")
+    got = rows_of(sales_stream_monthly_summary(spark, scratch))
+    assert sorted(batches[2:]) == [300, n - 10]
+    pq.write_table(pa.concat_tables([table.slice(10), table.slice(half - 50, 300)]), f"{scratch}/whole.parquet")
+    whole = sales.monthly_sales_summary(clean.clean_sales(as_text(spark.read.parquet(f"{scratch}/whole.parquet"))))
+    assert got == rows_of(whole)
+    os.rename(f"{scratch}/sales_hist_2.parquet", f"{scratch}/archived.parquet")
+    sales_stream_monthly_summary(spark, scratch)  # a file that is only gone is fine
+    pq.write_table(table, f"{scratch}/sales_hist.parquet")
+    with pytest.raises(ReplacedFileError):
+        sales_stream_monthly_summary(spark, scratch)
+
+
+def test_interrupted_batch_is_repeated_whole(spark, small_dir, scratch, monkeypatch):
+    stream = SalesSummaryStream(spark, os.path.join(scratch, "state"))
+    raw = spark.read.parquet(f"{small_dir}/sales_hist.parquet")
+    add = SalesSummaryStream._add
+
+    def failing(self, rows, table, *args):
+        if table == "keys":
+            raise OSError("the disk is full")
+        add(self, rows, table, *args)
+
+    monkeypatch.setattr(SalesSummaryStream, "_add", failing)
+    with pytest.raises(OSError):
+        stream.process_batch(raw, 0)
+    monkeypatch.setattr(SalesSummaryStream, "_add", add)
+    stream.process_batch(raw, 0)
+    stream.process_batch(raw.limit(100), 1)
+    assert rows_of(stream.result()) == sales_summary(spark, small_dir)
+    assert stream.stored("keys", "batch long").where("batch = 1").count() == 0
+
+
 def test_run_all_reports_writes_and_reruns_identically(spark, small_dir, scratch):
     root = os.path.join(scratch, "out")
     out = {r.kind: r for r in batch.run_all_reports(spark, small_dir, root).collect()}
