@@ -1,15 +1,15 @@
 """Token sequences for training in which each document is followed by the documents most like it.
 
-In how many documents each word occurs is counted over all documents, and gives the BM25 weights.  A shuffle brings documents together
-that share their heaviest word, of those common enough to fill a shard.  There they are tokenized and gathered into shards of bounded
-size, each with an inverted index over its words.
+Every document is tokenized once and its token ids are stored; all later steps work on them.  In how many documents each token occurs is counted
+over all documents, and gives the BM25 weights.  A shuffle brings documents together that share their heaviest token, of those common
+enough to fill a shard.  There they are gathered into shards of bounded size, each with an inverted index over its tokens.
 A seed document starts a window; the unused documents that match it best follow greedily until the window is
 full.  The document cut there goes on in the next window and is its seed.  As documents may be cut anywhere, only the end of a
 shard is left over; it is split into sequences whose lengths are powers of two, which need no padding.
 
-A word of more documents than a shard holds is split into as many places as they fill, by the documents' heaviest rarer word if they have
-one, so neither a hot word nor a large group of copies gathers in one task.  The counts of the commonest words go to every task;
-those of the others are joined to the documents that have them.
+A token of more documents than a shard holds is split into as many places as they fill, by the documents' heaviest rarer token if they have
+one, so neither a hot token nor a large group of copies gathers in one task.  The table of counts has one entry for each token of
+the vocabulary, whatever the size of the corpus.
 
 Edge cases: a null or empty text is only its end mark; a very long text fills windows of its own;
 repeated rows are packed each by itself; equal scores go to the earlier document.
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import WHITE_SPACE, small_slices, utf8, word_hashes
+from ledgerlens.llm.words import WHITE_SPACE, small_slices, utf8
 from ledgerlens.llm.worker_cache import kept_in_worker
 
 SHARD_TOKENS = 1 << 20
-#: Words whose counts every task gets.
-COMMON_WORDS = 1 << 20
 K1, B = 1.2, 0.75
 #: Where a byte-level vocabulary splits text before joining bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,9 +39,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 LONG_RUN = 1000
 
 
-def rows_with_long_runs(rows: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def rows_with_long_runs(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Whether each text has a word or a gap of ``LONG_RUN`` bytes."""
-    edges = np.sort(np.concatenate([rows, begins, ends]))
+    gap = WHITE_SPACE[raw]
+    edges = np.union1d(np.flatnonzero(gap[1:] != gap[:-1]) + 1, rows)
     out = np.zeros(len(rows), bool)
     out[np.searchsorted(rows, edges[:-1][np.diff(edges) >= LONG_RUN], "right") - 1] = True
     return out[:-1]
@@ -73,49 +73,38 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]
     return encode
 
 
-def _listed(words: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each word stands in a sorted table, and whether it does."""
-    if not len(table):
-        return np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-    at = np.minimum(np.searchsorted(table, words), len(table) - 1)
-    return at, table[at] == words
+@dataclass
+class CorpusTokens:
+    """How many documents there are, their mean length, and in how many of them each token of the vocabulary occurs."""
 
+    documents: int
+    mean: float
+    spread: np.ndarray
 
-class CorpusWords:
-    """How many documents there are, their mean length in words, and in how many of them each common word occurs."""
-
-    def __init__(self, documents: int, mean: float, words: np.ndarray, spread: np.ndarray):
-        order = np.argsort(words)
-        self.documents, self.mean, self.words, self.spread = documents, max(1.0, mean), words[order], spread[order]
-
-    def documents_with(self, words: np.ndarray, rare: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-        """In how many documents each word occurs; one that is neither common nor among the ``rare`` is in one."""
-        out = np.ones(len(words), np.int64)
-        for table, spread in ((self.words, self.spread), rare):
-            at, found = _listed(words, table)
-            out[found] = spread[at[found]]
-        return out
-
-    def weights(self, spread: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """BM25 weights of words that occur ``counts`` times in texts of ``length`` words."""
-        return np.log1p((self.documents - spread + 0.5) / (spread + 0.5)) * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / self.mean))
+    def weights(self, tokens: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of tokens that occur ``counts`` times in texts of ``length`` tokens; one that most documents have weighs nothing."""
+        spread = self.spread[tokens]
+        rarity = np.log(np.maximum((self.documents - spread + 0.5) / (spread + 0.5), 1))
+        return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / self.mean))
 
 
 class LexicalIndex:
-    """BM25 over the words of a shard's documents, weighted by the whole corpus."""
-
-    def __init__(self, words: list[np.ndarray], corpus: CorpusWords, rare: tuple[np.ndarray, np.ndarray]):
-        n, lengths = len(words), np.array([len(x) for x in words], float)
-        terms, counts = zip(*(np.unique(x, return_counts=True) for x in words))
-        docs = np.repeat(np.arange(n), [len(x) for x in terms])
-        kinds, term = np.unique(np.concatenate(terms), return_inverse=True)
-        df = np.bincount(term)
-        weight = corpus.weights(corpus.documents_with(kinds, rare)[term], np.concatenate(counts), lengths[docs])
+    """BM25 over the tokens of a shard's documents, weighted by the whole corpus."""
+
+    def __init__(self, ids: list[np.ndarray], corpus: CorpusTokens):
+        n, lengths = len(ids), np.array([len(x) for x in ids], float)
+        tokens, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
+        docs, token = np.repeat(np.arange(n), [len(x) for x in tokens]), np.concatenate(tokens)
+        weight = corpus.weights(token, np.concatenate(counts), lengths[docs])
+        told = weight > 0
+        docs, weight = docs[told], weight[told]
+        kinds, term = np.unique(token[told], return_inverse=True)
         by = np.argsort(term, kind="stable")
         self.docs, self.weight = docs[by], weight[by]
-        self.end = np.cumsum(df)
-        self.begin = self.end - df
-        self.terms = np.split(term, np.cumsum([len(x) for x in terms])[:-1])
+        many = np.bincount(term, minlength=len(kinds))
+        self.end = np.cumsum(many)
+        self.begin = self.end - many
+        self.terms = np.split(term, np.searchsorted(docs, np.arange(1, n)))
         self.n = n
 
     def scores(self, doc: int) -> np.ndarray:
@@ -168,118 +157,99 @@ def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int)
                 sequence, offset = sequence + 1, 0
 
 
-def _words_of(batch: pa.RecordBatch) -> list[np.ndarray]:
-    raw, rows = utf8(batch.column("text"))
-    hashes, begins, _ = word_hashes(raw, rows, WHITE_SPACE)
-    return np.split(hashes.view(np.int64), np.searchsorted(begins, rows[1:-1]))
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids).astype(np.int32))
 
 
-def _rare_words(columns: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The words listed beside some documents, sorted, and in how many documents each occurs."""
-    words, spread = (np.concatenate([x.flatten().field(k).to_numpy(zero_copy_only=False) for x in columns]).astype(np.int64) for k in range(2))
-    words, first = np.unique(words, return_index=True)
-    return words, spread[first]
+def _split(column: pa.Array) -> list[np.ndarray]:
+    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a slice each word occurs; the row without a word has all documents and their length."""
-    for batch in small_slices(batches, "text"):
-        words = _words_of(batch)
-        kinds, spread = np.unique(np.concatenate([np.unique(x) for x in words]), return_counts=True)
-        last = np.arange(len(kinds) + 1) == len(kinds)
-        columns = [pa.array(np.append(kinds, 0), mask=last), pa.array(np.append(spread, len(words))), pa.array(last * sum(map(len, words)))]
-        yield pa.RecordBatch.from_arrays(columns, ["word", "spread", "length"])
-
-
-def _other_words(corpus: CorpusWords):
+def _tokenized(tokenizer_file: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
-            own = [x[~_listed(x, corpus.words)[1]] for x in map(np.unique, _words_of(batch))]
-            rows = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
-            yield pa.RecordBatch.from_arrays([batch.column("text_key").take(rows), pa.array(np.concatenate(own))], ["text_key", "word"])
+        encode = kept_in_worker(byte_level_encoder, tokenizer_file)
+        for batch in small_slices(batches, "text", 1 << 20):
+            long = rows_with_long_runs(*utf8(batch.column("text")))
+            ids = [np.append(encode(x or "", y), np.uint32(end_id)) for x, y in zip(batch.column("text").to_pylist(), long)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _lists(ids)], ["doc_id", "own", "ids"])
 
     return run
 
 
-def _placer(corpus: CorpusWords):
-    fill = int(np.ceil(SHARD_TOKENS / (corpus.mean + 1)))  # about as many documents as a shard holds
-
-    def place(words: np.ndarray, own: int, listed: tuple[np.ndarray, np.ndarray]) -> tuple[int, int, int]:
-        """(heaviest word that can fill a shard, part of its documents, heaviest rarer word)"""
-        words, counts = np.unique(words, return_counts=True)
-        spread = corpus.documents_with(words, listed)
-        weight = corpus.weights(spread, counts, int(counts.sum()))
-        wide, rare = spread >= fill, (spread > 1) & (spread < fill)
-        lead, many = 0, corpus.documents
-        if wide.any():
-            at = np.where(wide, weight, -1).argmax()
-            lead, many = int(words[at]), int(spread[at])
-        second = int(words[np.where(rare, weight, -1).argmax()]) if rare.any() else 0
-        return lead, (second or own) % -(-many // fill), second
+def _token_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a task each token occurs; the row without a token has all documents and their length."""
+    spread, documents, length = np.zeros(0, np.int64), 0, 0
+    for batch in small_slices(batches, "ids"):
+        ids = _split(batch.column("ids"))
+        own = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=len(spread))
+        own[: len(spread)] += spread
+        spread, documents, length = own, documents + len(ids), length + sum(map(len, ids))
+    tokens = np.flatnonzero(spread)
+    last = np.arange(len(tokens) + 1) == len(tokens)
+    columns = [pa.array(np.append(tokens, 0), mask=last), pa.array(np.append(spread[tokens], documents)), pa.array(last * length)]
+    yield pa.RecordBatch.from_arrays(columns, ["token", "spread", "length"])
+
+
+def _placer(corpus: CorpusTokens):
+    fill = int(np.ceil(SHARD_TOKENS / corpus.mean))  # about as many documents as a shard holds
+
+    def place(ids: np.ndarray, own: int) -> tuple[int, int, int]:
+        """(heaviest token that can fill a shard, part of its documents, heaviest rarer token)"""
+        tokens, counts = np.unique(ids, return_counts=True)
+        spread, weight = corpus.spread[tokens], corpus.weights(tokens, counts, len(ids))
+        wide, rare = np.where(spread >= fill, weight, -1), np.where((spread > 1) & (spread < fill), weight, -1)
+        first, second = wide.argmax(), rare.argmax()
+        lead, many = (int(tokens[first]), int(spread[first])) if wide[first] >= 0 else (-1, corpus.documents)
+        second = int(tokens[second]) if rare[second] >= 0 else -1
+        return lead, (own if second < 0 else second) % -(-many // fill), second
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
-            listed = _rare_words([batch.column("rare")])
-            places = np.array([place(x, own, listed) for x, own in zip(_words_of(batch), batch.column("own").to_pylist())], np.int64)
+        for batch in small_slices(batches, "ids"):
+            places = np.array([place(*x) for x in zip(_split(batch.column("ids")), batch.column("own").to_pylist())], np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(places[:, k].copy()) for k in range(3))], [*batch.schema.names, "lead", "part", "second"])
 
     return run
 
 
-def _gathered(texts: DataFrame) -> tuple[DataFrame, CorpusWords]:
-    """The documents with similar ones in the same partition, next to each other, and the corpus's word counts."""
-    texts = texts.withColumns({"text_key": F.xxhash64("text"), "own": F.xxhash64("doc_id", "text")})
-    words = texts.select("text").mapInArrow(_word_counts, "word long, spread long, length long")
-    counted = stored(words.groupBy("word").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).where("spread > 1 or word is null"))
-    whole = counted.where("word is null").first()
-    shared = counted.where("word is not null").select("word", "spread")
-    common = shared.orderBy(F.desc("spread"), "word").limit(COMMON_WORDS).toArrow()
-    corpus = CorpusWords(whole["spread"] if whole else 0, whole["length"] / whole["spread"] if whole else 0, *(common.column(c).to_numpy() for c in ("word", "spread")))
-    placed = texts.withColumn("rare", F.lit(None).cast("array<struct<word: long, spread: long>>"))
-    if common.num_rows == COMMON_WORDS:  # there may be more words that documents share
-        others = texts.select("text", "text_key").mapInArrow(_other_words(corpus), "text_key long, word long")
-        rare = others.join(shared, "word").groupBy("text_key").agg(F.collect_set(F.struct("word", "spread")).alias("rare"))
-        placed = texts.join(stored(rare), "text_key", "left")
-    placed = placed.select("doc_id", "text", "own", "rare")
-    kind = placed.schema["doc_id"].dataType.simpleString()
-    placed = placed.mapInArrow(_placer(corpus), f"doc_id {kind}, text string, own long, rare array<struct<word: long, spread: long>>, lead long, part long, second long")
-    return placed.repartition("lead", "part").sortWithinPartitions("lead", "part", "second", "own").select("doc_id", "text", "rare"), corpus
-
-
-def _packer(tokenizer_file: str, window: int, end_id: int, corpus: CorpusWords):
+def _gathered(texts: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, CorpusTokens]:
+    """The tokenized documents with similar ones in the same partition, next to each other, and the corpus's token counts."""
+    shape = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, own long, ids array<int>"
+    tokenized = stored(texts.withColumn("own", F.xxhash64("doc_id", "text")).mapInArrow(_tokenized(tokenizer_file, end_id), shape))
+    counted = tokenized.select("ids").mapInArrow(_token_spread, "token long, spread long, length long").groupBy("token").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).toPandas()
+    whole, tokens = counted[counted.token.isna()], counted[counted.token.notna()]
+    documents, length = (int(whole[c].sum()) for c in ("spread", "length"))
+    spread = np.zeros(int(tokens.token.max()) + 1 if len(tokens) else 0, np.int64)
+    spread[tokens.token.astype(int)] = tokens.spread
+    corpus = CorpusTokens(documents, length / max(1, documents) or 1.0, spread)
+    placed = tokenized.mapInArrow(_placer(corpus), f"{shape}, lead long, part long, second long")
+    return placed.repartition("lead", "part").sortWithinPartitions("lead", "part", "second", "own").select("doc_id", "ids"), corpus
+
+
+def _packer(window: int, corpus: CorpusTokens):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, sequence = kept_in_worker(byte_level_encoder, tokenizer_file), TaskContext.get().partitionId() << 33
-        held: tuple[list, list, list, list] = [], [], [], []
+        sequence = TaskContext.get().partitionId() << 33
+        doc_ids: list[pa.Array] = []
+        ids: list[np.ndarray] = []
 
         def packed() -> pa.RecordBatch:
             nonlocal sequence
-            doc_ids, ids, words, rare = held
-            order = packed_order(LexicalIndex(words, corpus, _rare_words(rare)), [len(x) for x in ids], window)
+            sizes = np.array([len(x) for x in ids])
+            order = packed_order(LexicalIndex(ids, corpus), sizes.tolist(), window)
             doc, start, length, number, offset = map(np.array, zip(*_pieces(ids, order, window, sequence)))
-            own = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(length)]).astype(np.int32), np.concatenate([ids[d][s : s + n] for d, s, n in zip(doc, start, length)]))
             sequence = int(number[-1]) + 1
-            sizes = np.array([len(x) for x in ids])
-            out = pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids).take(pa.array(doc)), *map(pa.array, (start, length)), own, *map(pa.array, (sizes[doc], number, offset))], names)
-            for x in held:
-                x.clear()
-            return out
+            own = _lists([ids[d][s : s + n] for d, s, n in zip(doc, start, length)])
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids).take(pa.array(doc)), *map(pa.array, (start, length)), own, *map(pa.array, (sizes[doc], number, offset))], names)
 
         tokens = 0
-        for batch in small_slices(batches, "text", 1 << 20):
-            raw, rows = utf8(batch.column("text"))
-            hashes, begins, ends = word_hashes(raw, rows, WHITE_SPACE)
-            held[0].append(batch.column("doc_id"))
-            held[2].extend(np.split(hashes.view(np.int64), np.searchsorted(begins, rows[1:-1])))
-            held[3].append(batch.column("rare"))
-            new = [np.append(encode(x or "", long), np.uint32(end_id)).astype(np.int32)
-                   for x, long in zip(batch.column("text").to_pylist(), rows_with_long_runs(rows, begins, ends))]
-            held[1].extend(new)
-            tokens += sum(map(len, new))
+        for batch in small_slices(batches, "ids"):
+            doc_ids.append(batch.column("doc_id"))
+            ids.extend(_split(batch.column("ids")))
+            tokens += len(batch.column("ids").flatten())
             if tokens >= SHARD_TOKENS:
                 yield packed()
-                tokens = 0
+                doc_ids, ids, tokens = [], [], 0
         if tokens:
             yield packed()
 
@@ -295,5 +265,5 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = 20
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    gathered, corpus = _gathered(texts)
-    return gathered.mapInArrow(_packer(tokenizer_file, window, end_id, corpus), f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+    gathered, corpus = _gathered(texts, tokenizer_file, end_id)
+    return gathered.mapInArrow(_packer(window, corpus), f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")

@@ -39,11 +39,12 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def small_slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds about ``most`` bytes of the column, or one row."""
+    """The batches cut so that each holds about ``most`` bytes of the column (entries, if it holds lists), or one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        length = pc.list_value_length if pa.types.is_list(batch.column(column).type) else pc.binary_length
+        at = np.cumsum(pc.fill_null(length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
         begin = 0
         while begin < batch.num_rows:
             before = at[begin - 1] if begin else 0
