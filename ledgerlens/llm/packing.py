@@ -1,15 +1,16 @@
 """Token sequences for training in which each document is followed by the documents most like it.
 
-Every document is tokenized once and its token ids are stored; all later steps work on them.  In how many documents each token occurs is counted
-over all documents, and gives the BM25 weights.  A shuffle brings documents together that share their heaviest token, of those common
-enough to fill a shard.  There they are gathered into shards of bounded size, each with an inverted index over its tokens.
+Every document is tokenized once and its token ids are stored; all later steps work on them.  Its terms are its pairs of neighbouring tokens,
+which are about as telling as words.  In how many documents each term occurs is counted over all documents, and gives the BM25 weights.
+A shuffle brings documents together that share their heaviest term, of those common
+enough to fill a shard.  There they are gathered into shards of bounded size, each with an inverted index over its terms.
 A seed document starts a window; the unused documents that match it best follow greedily until the window is
 full.  The document cut there goes on in the next window and is its seed.  As documents may be cut anywhere, only the end of a
 shard is left over; it is split into sequences whose lengths are powers of two, which need no padding.
 
-A token of more documents than a shard holds is split into as many places as they fill, by the documents' heaviest rarer token if they have
-one, so neither a hot token nor a large group of copies gathers in one task.  The table of counts has one entry for each token of
-the vocabulary, whatever the size of the corpus.
+A term of more documents than a shard holds is split into as many places as they fill, by the documents' heaviest rarer term if they have
+one, so neither a hot term nor a large group of copies gathers in one task.  The table of counts has a fixed size, whatever the size of
+the corpus: terms that fall on the same entry count together, which makes rare ones look a little less rare.
 
 Edge cases: a null or empty text is only its end mark; a very long text fills windows of its own;
 repeated rows are packed each by itself; equal scores go to the earlier document.
@@ -32,9 +33,11 @@ from ledgerlens.llm.words import WHITE_SPACE, small_slices, utf8
 from ledgerlens.llm.worker_cache import kept_in_worker
 
 SHARD_TOKENS = 1 << 20
+#: Entries of the table of document counts, as a power of two.
+TERM_BITS = 18
 K1, B = 1.2, 0.75
 #: Where a byte-level vocabulary splits text before joining bytes.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 #: Bytes of a run of words or of white space from which the quick encoder's split pattern and pair search get slow.
 LONG_RUN = 1000
 
@@ -74,26 +77,26 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]
 
 
 @dataclass
-class CorpusTokens:
-    """How many documents there are, their mean length, and in how many of them each token of the vocabulary occurs."""
+class CorpusTerms:
+    """How many documents there are, their mean length, and in how many of them the terms of each entry occur."""
 
     documents: int
     mean: float
     spread: np.ndarray
 
-    def weights(self, tokens: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
-        """BM25 weights of tokens that occur ``counts`` times in texts of ``length`` tokens; one that most documents have weighs nothing."""
-        spread = self.spread[tokens]
+    def weights(self, terms: np.ndarray, counts: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """BM25 weights of terms that occur ``counts`` times in texts of ``length`` tokens; one that most documents have weighs nothing."""
+        spread = self.spread[terms]
         rarity = np.log(np.maximum((self.documents - spread + 0.5) / (spread + 0.5), 1))
         return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / self.mean))
 
 
 class LexicalIndex:
-    """BM25 over the tokens of a shard's documents, weighted by the whole corpus."""
+    """BM25 over the terms of a shard's documents, weighted by the whole corpus."""
 
-    def __init__(self, ids: list[np.ndarray], corpus: CorpusTokens):
+    def __init__(self, ids: list[np.ndarray], corpus: CorpusTerms):
         n, lengths = len(ids), np.array([len(x) for x in ids], float)
-        tokens, counts = zip(*(np.unique(x, return_counts=True) for x in ids))
+        tokens, counts = zip(*(np.unique(pairs(x), return_counts=True) for x in ids))
         docs, token = np.repeat(np.arange(n), [len(x) for x in tokens]), np.concatenate(tokens)
         weight = corpus.weights(token, np.concatenate(counts), lengths[docs])
         told = weight > 0
@@ -157,12 +160,22 @@ def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int)
                 sequence, offset = sequence + 1, 0
 
 
-def _lists(ids: list[np.ndarray]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, ids)]).astype(np.int32), np.concatenate(ids).astype(np.int32))
+def pairs(ids: np.ndarray) -> np.ndarray:
+    """The terms of a document: its pairs of neighbouring tokens, which are about as telling as words, as entries of a table of fixed size."""
+    if len(ids) < 2:
+        return np.zeros(len(ids), np.int64)
+    return ((ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
 
 
-def _split(column: pa.Array) -> list[np.ndarray]:
-    return np.split(column.flatten().to_numpy(), np.cumsum(column.value_lengths().to_numpy())[:-1])
+def _as_bytes(ids: list[np.ndarray]) -> pa.Array:
+    """Lists of token ids as one binary value each, which Spark moves much faster than arrays."""
+    flat = np.concatenate(ids).astype("<u4")
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) * 4
+    return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(flat)]).cast(pa.binary())
+
+
+def _from_bytes(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), "<u4") for x in column]
 
 
 def _tokenized(tokenizer_file: str, end_id: int):
@@ -171,31 +184,31 @@ def _tokenized(tokenizer_file: str, end_id: int):
         for batch in small_slices(batches, "text", 1 << 20):
             long = rows_with_long_runs(*utf8(batch.column("text")))
             ids = [np.append(encode(x or "", y), np.uint32(end_id)) for x, y in zip(batch.column("text").to_pylist(), long)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _lists(ids)], ["doc_id", "own", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _as_bytes(ids)], ["doc_id", "own", "ids"])
 
     return run
 
 
-def _token_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of a task each token occurs; the row without a token has all documents and their length."""
+def _term_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many documents of a task each term occurs; the row without a term has all documents and their length."""
     spread, documents, length = np.zeros(0, np.int64), 0, 0
     for batch in small_slices(batches, "ids"):
-        ids = _split(batch.column("ids"))
-        own = np.bincount(np.concatenate([np.unique(x) for x in ids]), minlength=len(spread))
+        ids = _from_bytes(batch.column("ids"))
+        own = np.bincount(np.concatenate([np.unique(pairs(x)) for x in ids]), minlength=len(spread))
         own[: len(spread)] += spread
         spread, documents, length = own, documents + len(ids), length + sum(map(len, ids))
     tokens = np.flatnonzero(spread)
     last = np.arange(len(tokens) + 1) == len(tokens)
     columns = [pa.array(np.append(tokens, 0), mask=last), pa.array(np.append(spread[tokens], documents)), pa.array(last * length)]
-    yield pa.RecordBatch.from_arrays(columns, ["token", "spread", "length"])
+    yield pa.RecordBatch.from_arrays(columns, ["term", "spread", "length"])
 
 
-def _placer(corpus: CorpusTokens):
+def _placer(corpus: CorpusTerms):
     fill = int(np.ceil(SHARD_TOKENS / corpus.mean))  # about as many documents as a shard holds
 
     def place(ids: np.ndarray, own: int) -> tuple[int, int, int]:
-        """(heaviest token that can fill a shard, part of its documents, heaviest rarer token)"""
-        tokens, counts = np.unique(ids, return_counts=True)
+        """(heaviest term that can fill a shard, part of its documents, heaviest rarer term)"""
+        tokens, counts = np.unique(pairs(ids), return_counts=True)
         spread, weight = corpus.spread[tokens], corpus.weights(tokens, counts, len(ids))
         wide, rare = np.where(spread >= fill, weight, -1), np.where((spread > 1) & (spread < fill), weight, -1)
         first, second = wide.argmax(), rare.argmax()
@@ -205,27 +218,27 @@ def _placer(corpus: CorpusTokens):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "ids"):
-            places = np.array([place(*x) for x in zip(_split(batch.column("ids")), batch.column("own").to_pylist())], np.int64)
+            places = np.array([place(*x) for x in zip(_from_bytes(batch.column("ids")), batch.column("own").to_pylist())], np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(places[:, k].copy()) for k in range(3))], [*batch.schema.names, "lead", "part", "second"])
 
     return run
 
 
-def _gathered(texts: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, CorpusTokens]:
-    """The tokenized documents with similar ones in the same partition, next to each other, and the corpus's token counts."""
-    shape = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, own long, ids array<int>"
+def _gathered(texts: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, CorpusTerms]:
+    """The tokenized documents with similar ones in the same partition, next to each other, and the corpus's term counts."""
+    shape = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, own long, ids binary"
     tokenized = stored(texts.withColumn("own", F.xxhash64("doc_id", "text")).mapInArrow(_tokenized(tokenizer_file, end_id), shape))
-    counted = tokenized.select("ids").mapInArrow(_token_spread, "token long, spread long, length long").groupBy("token").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).toPandas()
-    whole, tokens = counted[counted.token.isna()], counted[counted.token.notna()]
+    counted = tokenized.select("ids").mapInArrow(_term_spread, "term long, spread long, length long").groupBy("term").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).toPandas()
+    whole, terms = counted[counted.term.isna()], counted[counted.term.notna()]
     documents, length = (int(whole[c].sum()) for c in ("spread", "length"))
-    spread = np.zeros(int(tokens.token.max()) + 1 if len(tokens) else 0, np.int64)
-    spread[tokens.token.astype(int)] = tokens.spread
-    corpus = CorpusTokens(documents, length / max(1, documents) or 1.0, spread)
+    spread = np.zeros(int(terms.term.max()) + 1 if len(terms) else 0, np.int64)
+    spread[terms.term.astype(int)] = terms.spread
+    corpus = CorpusTerms(documents, length / max(1, documents) or 1.0, spread)
     placed = tokenized.mapInArrow(_placer(corpus), f"{shape}, lead long, part long, second long")
     return placed.repartition("lead", "part").sortWithinPartitions("lead", "part", "second", "own").select("doc_id", "ids"), corpus
 
 
-def _packer(window: int, corpus: CorpusTokens):
+def _packer(window: int, corpus: CorpusTerms):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,14 +252,15 @@ def _packer(window: int, corpus: CorpusTokens):
             order = packed_order(LexicalIndex(ids, corpus), sizes.tolist(), window)
             doc, start, length, number, offset = map(np.array, zip(*_pieces(ids, order, window, sequence)))
             sequence = int(number[-1]) + 1
-            own = _lists([ids[d][s : s + n] for d, s, n in zip(doc, start, length)])
+            own = pa.ListArray.from_arrays(np.cumsum([0, *length]).astype(np.int32), np.concatenate([ids[d][s : s + n] for d, s, n in zip(doc, start, length)]).astype(np.int32))
             return pa.RecordBatch.from_arrays([pa.concat_arrays(doc_ids).take(pa.array(doc)), *map(pa.array, (start, length)), own, *map(pa.array, (sizes[doc], number, offset))], names)
 
         tokens = 0
         for batch in small_slices(batches, "ids"):
             doc_ids.append(batch.column("doc_id"))
-            ids.extend(_split(batch.column("ids")))
-            tokens += len(batch.column("ids").flatten())
+            new = _from_bytes(batch.column("ids"))
+            ids.extend(new)
+            tokens += sum(map(len, new))
             if tokens >= SHARD_TOKENS:
                 yield packed()
                 doc_ids, ids, tokens = [], [], 0
