@@ -1,9 +1,13 @@
 """Secrets in documents: fixed formats, and a character network that judges every other secret-like string in its context.
 
-The formats (assignments to a password or key, cloud access keys, long hexadecimal strings) always count.  Every other long run of
-key-like characters with a digit is a candidate.  A convolutional network over its characters and the text around it
-is trained on candidates that the formats label, half of them with their surroundings hidden, so that it also knows a secret by
-itself.  Its scores are calibrated on held-out findings, and the threshold is the highest that keeps the asked recall there.
+The formats (assignments to a password or key, cloud access keys, long hexadecimal strings) always count.  Every other run of
+key-like characters is a candidate, unless it is a plain word.  A convolutional network over its characters and the text around it slides over
+the whole candidate, and the highest score counts.
+
+It learns from strings whose kind is known: findings of the formats are secrets; numbers, addresses, versions, paths and the like are harmless.
+All others teach nothing, as they may well be secrets of another format.  Most secrets are shown without their surroundings and with their characters
+drawn anew from all letters and digits, so that the network learns what random strings look like and not one format.  Its scores are
+calibrated on held-out strings.  The threshold is even odds, or less where the asked recall needs it.
 
 Training takes a bounded sample of labelled candidates (``sample`` of each label, by hash); scanning covers every text in one pass.
 
@@ -13,8 +17,10 @@ Edge cases: null and empty texts hold nothing; a span is found once; repeated do
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +37,13 @@ FORMATS = (
     ("hex", re.compile(r"((?<![0-9a-f])[0-9a-f]{24,})"), 24),
 )
 LEARNED = "learned"
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{12,}")
-DIGIT = re.compile("[0-9]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+_WORD = "(?:[A-Z]?[a-z]+|[A-Z]+)"
+#: Words with an end of a sentence or a hyphen, which are never secrets.
+PLAIN = re.compile(f"{_WORD}(?:[.-]+{_WORD})*[.-]*")
+#: Numbers, addresses, versions, dates, paths, names with a number: parts that are words or numbers.
+HARMLESS = re.compile(f"[+/_.=-]*(?:(?:{_WORD}[0-9]{{0,4}}|[0-9]+)(?:[+/_.=-]+|$))+")
+REDRAWN = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 BEFORE, INSIDE, AFTER = 20, 32, 8
 SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789=:\"' +/_-.\n"
 FILTERS, WIDTH = 24, 5
@@ -47,15 +58,29 @@ def format_spans(text: str) -> list[Span]:
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
     for m in CANDIDATE.finditer(text):
-        if DIGIT.search(m[0]):
+        if not PLAIN.fullmatch(m[0]):
             yield m.span()
 
 
+def places(start: int, end: int) -> list[int]:
+    """Where the network looks at a candidate: every half window, and its last characters."""
+    return [*range(start, end - INSIDE, INSIDE // 2), max(start, end - INSIDE)]
+
+
 def window(text: str, start: int, end: int) -> str:
-    """A candidate's first characters with its surroundings, at fixed places."""
+    """A candidate's characters from one place on with their surroundings, at fixed places."""
     return text[max(0, start - BEFORE) : start].rjust(BEFORE, "\0") + text[start : min(end, start + INSIDE)].ljust(INSIDE, "\0") + text[end : end + AFTER].ljust(AFTER, "\0")
 
 
+def bare(shown: str, random: np.random.Generator, redrawn: bool) -> str:
+    """A window without the surroundings; half of the ``redrawn`` ones with other letters and digits of the same number."""
+    inside = shown[BEFORE:-AFTER]
+    if redrawn and random.random() < 0.5:
+        inside = "".join(REDRAWN[k] if c.isalnum() else c for c, k in zip(inside, random.integers(0, len(REDRAWN), len(inside))))
+    around = " " if random.random() < 0.5 else "\0"
+    return around * BEFORE + inside + around * AFTER
+
+
 class CharacterNetwork:
     """One convolution over characters, the maximum over places inside and around the candidate, and a logistic output."""
 
@@ -91,8 +116,7 @@ class CharacterNetwork:
             random.shuffle(order)
             for low in range(0, len(order), 128):
                 own = order[low : low + 128]
-                hidden = random.random(len(own)) < 0.5
-                x = self.encoded(["\0" * BEFORE + windows[i][BEFORE:-AFTER] + "\0" * AFTER if h else windows[i] for i, h in zip(own, hidden)])
+                x = self.encoded([bare(windows[i], random, labels[i] > 0) if h else windows[i] for i, h in zip(own, random.random(len(own)) < 0.7)])
                 level, pooled, best = self.forward(x)
                 error = (1 / (1 + np.exp(-level)) - labels[own]) / len(own)
                 back = error[:, None] * self.parts[2] * (pooled > 0)
@@ -103,13 +127,14 @@ class CharacterNetwork:
                 for p, m, g in zip(self.parts, moments, [kernel, back[:, :FILTERS].sum(0) + back[:, FILTERS:].sum(0), error @ pooled, error.sum(keepdims=True)]):
                     m[0], m[1] = 0.9 * m[0] + 0.1 * g, 0.99 * m[1] + 0.01 * g * g
                     p -= 0.01 * m[0] / (1 - 0.9**step) / (np.sqrt(m[1] / (1 - 0.99**step)) + 1e-8)
-        level, truth = self.levels([windows[i] for i in held]), labels[held]
+        # Held-out strings are judged by themselves, as a secret of an unknown format has no telling surroundings.
+        level, truth = self.levels([bare(windows[i], random, labels[i] > 0) for i in held]), labels[held]
         for _ in range(200):  # a logistic curve over the held-out levels, towards shares that never reach 0 or 1
             error = 1 / (1 + np.exp(-self.scale * level - self.shift)) - np.where(truth > 0, 0.99, 0.01)
             self.scale -= 0.1 * float((error * level).mean())
             self.shift -= 0.1 * float(error.mean())
-        found = np.sort(self.scores([windows[i] for i in held if labels[i]]))
-        self.threshold = float(found[int((1 - recall) * len(found))]) if len(found) else 2.0
+        found = np.sort(1 / (1 + np.exp(-self.scale * level[truth > 0] - self.shift)))
+        self.threshold = min(0.5, float(found[int((1 - recall) * len(found))])) if len(found) else 2.0
 
     def levels(self, windows: list[str]) -> np.ndarray:
         return np.concatenate([np.zeros(0), *(self.forward(self.encoded(windows[k : k + 512]))[0] for k in range(0, len(windows), 512))])
@@ -119,13 +144,28 @@ class CharacterNetwork:
         return 1 / (1 + np.exp(-self.scale * self.levels(windows) - self.shift))
 
 
-def _overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(s < end and start < e for s, _, e in spans)
+class Taken:
+    """Tells in the time of a search whether a string overlaps one of the spans."""
+
+    def __init__(self, spans: list[Span]):
+        self.starts = [s for s, _, _ in spans]
+        self.ends = list(accumulate((e for _, _, e in spans), max))
+
+    def overlaps(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
 
 
 def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidates known to be secrets or harmless."""
     for batch in small_slices(batches, "text"):
-        rows = {(window(text, *c), _overlaps(*c, spans)) for text in batch.column("text").to_pylist() if text for spans in [format_spans(text)] for c in candidates(text)}
+        rows = set()
+        for text in filter(None, batch.column("text").to_pylist()):
+            taken = Taken(format_spans(text))
+            for start, end in candidates(text):
+                secret = taken.overlaps(start, end)
+                if secret or HARMLESS.fullmatch(text, start, end):
+                    rows.add((window(text, start, end), secret))
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in rows], pa.string()), pa.array([y for _, y in rows], pa.bool_())], ["window", "secret"])
 
 
@@ -156,10 +196,12 @@ def secret_spans(documents: DataFrame, network: CharacterNetwork | None, id_colu
             base = [format_spans(x) for x in texts]
             spans = [list(x) for x in base]
             if network:
-                others = [(i, *c) for i, x in enumerate(texts) for c in candidates(x) if not _overlaps(*c, base[i])]
-                for (i, start, end), score in zip(others, network.scores([window(texts[i], s, e) for i, s, e in others])):
-                    if score >= network.threshold:
-                        spans[i].append((start, len(FORMATS), end))
+                others = [(i, *c) for i, x in enumerate(texts) for taken in [Taken(base[i])] for c in candidates(x) if not taken.overlaps(*c)]
+                looks = [(k, at) for k, (_, start, end) in enumerate(others) for at in places(start, end)]
+                scores = network.scores([window(texts[others[k][0]], at, others[k][2]) for k, at in looks])
+                for k in dict.fromkeys(k for (k, _), score in zip(looks, scores) if score >= network.threshold):
+                    i, start, end = others[k]
+                    spans[i].append((start, len(FORMATS), end))
             counts = [pa.array([sum(s[1] == k for s in x) for x in base], pa.int64()) for k in range(len(FORMATS))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array([sha256(listed(x).encode()).hexdigest() for x in base], pa.string()),
                                               pa.array([listed(sorted(x)) for x in spans], pa.string())], ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
