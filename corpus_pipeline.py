@@ -7,6 +7,9 @@ Null and empty texts, repeated rows and empty tables pass through every stage as
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,23 +22,44 @@ from ledgerlens.llm.quality import fit_quality, with_quality
 from ledgerlens.llm.storage import stored
 
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def beside_other_columns(stage: Stage) -> Stage:
+    """Run a stage on ids and texts alone and give back all other columns, whatever their names, as they were."""
+
+    @wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
+        others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+        if not others:
+            return stage(spark, docs, source_dir)
+        rows = stage(spark, docs.select("doc_id", "text", F.struct(*others).alias("others")), source_dir)
+        return rows.select(*(F.col(c) if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns))
+
+    return run
+
+
+@beside_other_columns
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that are likelier bad than good, by a classifier fitted on the labelled ones."""
     model = fit_quality(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
     return with_quality(docs, model).where("quality_score >= 0.5").drop("quality_score")
 
 
+@beside_other_columns
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Delete later copies of repeated lines; a document of which nothing is left goes."""
     rows = without_repeated_lines(docs)
     return rows.where((F.col("removed_lines") == 0) | F.rlike("text", F.lit(r"\S"))).drop("removed_lines")
 
 
+@beside_other_columns
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles."""
     return without_near_duplicates(docs, width=5, percent=80)
 
 
+@beside_other_columns
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut passages of benchmark items from the texts."""
     return without_benchmark_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
