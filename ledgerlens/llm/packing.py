@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -100,11 +101,10 @@ class LexicalIndex:
         docs, token = np.repeat(np.arange(n), [len(x) for x in tokens]), np.concatenate(tokens)
         weight = corpus.weights(token, np.concatenate(counts), lengths[docs])
         told = weight > 0
-        docs, weight = docs[told], weight[told]
-        kinds, term = np.unique(token[told], return_inverse=True)
+        docs, weight, term = docs[told], weight[told], token[told]
         by = np.argsort(term, kind="stable")
         self.docs, self.weight = docs[by], weight[by]
-        many = np.bincount(term, minlength=len(kinds))
+        many = np.bincount(term, minlength=1 << TERM_BITS)
         self.end = np.cumsum(many)
         self.begin = self.end - many
         self.terms = np.split(term, np.searchsorted(docs, np.arange(1, n)))
@@ -118,6 +118,17 @@ class LexicalIndex:
         return np.bincount(self.docs[at], self.weight[at], self.n)
 
 
+def best_first(scores: np.ndarray, some: int = 32) -> Iterator[int]:
+    """Documents from the highest score on, ties in order; most windows need but ``some``, and only others sort them all."""
+    if len(scores) > some:
+        bar = np.partition(scores, -some)[-some]
+        top = np.flatnonzero(scores > bar)
+        yield from top[np.argsort(-scores[top], kind="stable")]
+        scores = np.where(scores > bar, -2, scores)
+    order = np.argsort(-scores, kind="stable")
+    yield from order[: len(order) - int((scores == -2).sum())]
+
+
 def packed_order(index: LexicalIndex, lengths: list[int], window: int) -> list[int]:
     """Documents in the order in which they fill the windows."""
     unused, order, fill, following = np.ones(len(lengths), bool), [], 0, 0
@@ -132,7 +143,7 @@ def packed_order(index: LexicalIndex, lengths: list[int], window: int) -> list[i
             if not fill:
                 continue
         scores = np.where(unused, index.scores(seed), -1)
-        for doc in np.argsort(-scores, kind="stable"):
+        for doc in best_first(scores):
             if not unused[doc]:
                 break
             unused[doc] = False
@@ -160,40 +171,48 @@ def _pieces(ids: list[np.ndarray], order: list[int], window: int, sequence: int)
                 sequence, offset = sequence + 1, 0
 
 
+def id_type(tokenizer_file: str, end_id: int) -> str:
+    """The smallest type that holds every token id."""
+    with open(tokenizer_file, encoding="utf8") as file:
+        content = json.load(file)
+    most = max(end_id, *content["model"]["vocab"].values(), *(x["id"] for x in content["added_tokens"]))
+    return "<u2" if most < 1 << 16 else "<u4"
+
+
 def pairs(ids: np.ndarray) -> np.ndarray:
     """The terms of a document: its pairs of neighbouring tokens, which are about as telling as words, as entries of a table of fixed size."""
     if len(ids) < 2:
-        return np.zeros(len(ids), np.int64)
-    return ((ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TERM_BITS)).astype(np.int64)
+        return np.zeros(len(ids), np.int32)
+    return ((ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TERM_BITS)).astype(np.int32)
 
 
-def _as_bytes(ids: list[np.ndarray]) -> pa.Array:
+def _as_bytes(ids: list[np.ndarray], kind: str) -> pa.Array:
     """Lists of token ids as one binary value each, which Spark moves much faster than arrays."""
-    flat = np.concatenate(ids).astype("<u4")
-    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) * 4
+    flat = np.concatenate(ids).astype(kind)
+    offsets = np.cumsum([0, *map(len, ids)], dtype=np.int64) * flat.itemsize
     return pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(offsets), pa.py_buffer(flat)]).cast(pa.binary())
 
 
-def _from_bytes(column: pa.Array) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), "<u4") for x in column]
+def _from_bytes(column: pa.Array, kind: str) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
 
 
-def _tokenized(tokenizer_file: str, end_id: int):
+def _tokenized(tokenizer_file: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept_in_worker(byte_level_encoder, tokenizer_file)
         for batch in small_slices(batches, "text", 1 << 20):
             long = rows_with_long_runs(*utf8(batch.column("text")))
             ids = [np.append(encode(x or "", y), np.uint32(end_id)) for x, y in zip(batch.column("text").to_pylist(), long)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _as_bytes(ids)], ["doc_id", "own", "ids"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _as_bytes(ids, kind)], ["doc_id", "own", "ids"])
 
     return run
 
 
-def _term_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_spread(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """In how many documents of a task each term occurs; the row without a term has all documents and their length."""
     spread, documents, length = np.zeros(0, np.int64), 0, 0
     for batch in small_slices(batches, "ids"):
-        ids = _from_bytes(batch.column("ids"))
+        ids = _from_bytes(batch.column("ids"), kind)
         own = np.bincount(np.concatenate([np.unique(pairs(x)) for x in ids]), minlength=len(spread))
         own[: len(spread)] += spread
         spread, documents, length = own, documents + len(ids), length + sum(map(len, ids))
@@ -203,7 +222,7 @@ def _term_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays(columns, ["term", "spread", "length"])
 
 
-def _placer(corpus: CorpusTerms):
+def _placer(corpus: CorpusTerms, kind: str):
     fill = int(np.ceil(SHARD_TOKENS / corpus.mean))  # about as many documents as a shard holds
 
     def place(ids: np.ndarray, own: int) -> tuple[int, int, int]:
@@ -218,27 +237,27 @@ def _placer(corpus: CorpusTerms):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "ids"):
-            places = np.array([place(*x) for x in zip(_from_bytes(batch.column("ids")), batch.column("own").to_pylist())], np.int64)
+            places = np.array([place(*x) for x in zip(_from_bytes(batch.column("ids"), kind), batch.column("own").to_pylist())], np.int64)
             yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(places[:, k].copy()) for k in range(3))], [*batch.schema.names, "lead", "part", "second"])
 
     return run
 
 
-def _gathered(texts: DataFrame, tokenizer_file: str, end_id: int) -> tuple[DataFrame, CorpusTerms]:
+def _gathered(texts: DataFrame, tokenizer_file: str, end_id: int, kind: str) -> tuple[DataFrame, CorpusTerms]:
     """The tokenized documents with similar ones in the same partition, next to each other, and the corpus's term counts."""
     shape = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, own long, ids binary"
-    tokenized = stored(texts.withColumn("own", F.xxhash64("doc_id", "text")).mapInArrow(_tokenized(tokenizer_file, end_id), shape))
-    counted = tokenized.select("ids").mapInArrow(_term_spread, "term long, spread long, length long").groupBy("term").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).toPandas()
+    tokenized = stored(texts.withColumn("own", F.xxhash64("doc_id", "text")).mapInArrow(_tokenized(tokenizer_file, end_id, kind), shape))
+    counted = tokenized.select("ids").mapInArrow(partial(_term_spread, kind=kind), "term long, spread long, length long").groupBy("term").agg(F.sum("spread").alias("spread"), F.sum("length").alias("length")).toPandas()
     whole, terms = counted[counted.term.isna()], counted[counted.term.notna()]
     documents, length = (int(whole[c].sum()) for c in ("spread", "length"))
     spread = np.zeros(int(terms.term.max()) + 1 if len(terms) else 0, np.int64)
     spread[terms.term.astype(int)] = terms.spread
     corpus = CorpusTerms(documents, length / max(1, documents) or 1.0, spread)
-    placed = tokenized.mapInArrow(_placer(corpus), f"{shape}, lead long, part long, second long")
+    placed = tokenized.mapInArrow(_placer(corpus, kind), f"{shape}, lead long, part long, second long")
     return placed.repartition("lead", "part").sortWithinPartitions("lead", "part", "second", "own").select("doc_id", "ids"), corpus
 
 
-def _packer(window: int, corpus: CorpusTerms):
+def _packer(window: int, corpus: CorpusTerms, kind: str):
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,7 +277,7 @@ def _packer(window: int, corpus: CorpusTerms):
         tokens = 0
         for batch in small_slices(batches, "ids"):
             doc_ids.append(batch.column("doc_id"))
-            new = _from_bytes(batch.column("ids"))
+            new = _from_bytes(batch.column("ids"), kind)
             ids.extend(new)
             tokens += sum(map(len, new))
             if tokens >= SHARD_TOKENS:
@@ -279,5 +298,6 @@ def packed_sequences(documents: DataFrame, tokenizer_file: str, window: int = 20
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     kind = texts.schema["doc_id"].dataType.simpleString()
-    gathered, corpus = _gathered(texts, tokenizer_file, end_id)
-    return gathered.mapInArrow(_packer(window, corpus), f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
+    stored_as = id_type(tokenizer_file, end_id)
+    gathered, corpus = _gathered(texts, tokenizer_file, end_id, stored_as)
+    return gathered.mapInArrow(_packer(window, corpus, stored_as), f"doc_id {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
