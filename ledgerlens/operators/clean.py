@@ -102,12 +102,6 @@ def _dates_to_calendar(df: DataFrame, spec) -> DataFrame:
     return df.withColumns(dates) if dates else df
 
 
-def dedupe_parsed(raw: DataFrame, spec, table: str, number_type: str = MONEY_TYPE) -> DataFrame:
-    """Parse, drop rows equal in every parsed column, then cut dates to calendar days."""
-    parsed = parse_export(raw, spec, table, number_type).distinct()
-    return _dates_to_calendar(parsed, spec)
-
-
 def clean_sales(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
     """Typed, de-duplicated sales lines with hierarchy, month, cost of goods and gross profit.
 
@@ -136,7 +130,12 @@ def clean_purchases(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
 
     The purchase export names the item group ``ItmsGrpNam``; it is the family fallback.
     """
-    df = dedupe_parsed(raw, PURCHASES_SPEC, "purch_orders", number_type)
+    return derive_purchases(parse_export(raw, PURCHASES_SPEC, "purch_orders", number_type).distinct())
+
+
+def derive_purchases(parsed: DataFrame) -> DataFrame:
+    """Cut parsed purchase timestamps to dates and add the hierarchy, month, lead time and delay columns."""
+    df = _dates_to_calendar(parsed, PURCHASES_SPEC)
     family = product_family("item_category", "itms_grp_nam")
     delay = day_difference("actual_deliv_date", "expected_deliv_date")
     delivered = F.col("actual_deliv_date").isNotNull()
@@ -156,7 +155,12 @@ def clean_inventory(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
 
     ``trans_value`` is carried but never used: value is quantity times moving average cost.
     """
-    df = dedupe_parsed(raw, INVENTORY_SPEC, "inventory_snap", number_type)
+    return derive_inventory(parse_export(raw, INVENTORY_SPEC, "inventory_snap", number_type).distinct())
+
+
+def derive_inventory(parsed: DataFrame) -> DataFrame:
+    """Cut parsed stock timestamps to dates and add the hierarchy, month, value and flag columns."""
+    df = _dates_to_calendar(parsed, INVENTORY_SPEC)
     family = product_family("item_category", "item_group")
     qty = F.col("on_hand_qty")
     value = (qty * F.col("map_cost")).cast(WIDE_MONEY)
@@ -179,14 +183,20 @@ def clean_products(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
     aggregations with map-side combining, not sorts: ``min`` per data row, then
     ``max_by`` per key.
     """
+    return latest_products(product_rows(raw, number_type))
+
+
+def product_rows(raw: DataFrame, number_type: str = MONEY_TYPE) -> DataFrame:
+    """The distinct parsed rows of the product master, each with the place of its first copy."""
     parsed = parse_export(raw, PRODUCTS_SPEC, "master_product", number_type, keep=("source_row",))
+    return parsed.groupBy(*(name for name, _ in PRODUCTS_SPEC)).agg(F.min("source_row").alias("source_row"))
+
+
+def latest_products(rows: DataFrame, *order: str) -> DataFrame:
+    """The last row of each company and item, by the ``order`` columns and then its place in the export."""
     data_cols = [name for name, _ in PRODUCTS_SPEC]
-    first_copy = parsed.groupBy(*data_cols).agg(F.min("source_row").alias("source_row"))
-    latest = (
-        first_copy.groupBy("company", "item_code")
-        .agg(F.max_by(F.struct(*data_cols, "source_row"), F.col("source_row")).alias("r"))
-        .select("r.*")
-    )
+    place = F.struct(*order, "source_row") if order else F.col("source_row")
+    latest = rows.groupBy("company", "item_code").agg(F.max_by(F.struct(*data_cols, "source_row"), place).alias("r")).select("r.*")
     family = product_family("item_category", "item_group")
     return latest.select(
         *data_cols,
@@ -202,7 +212,7 @@ def clean_aging(raw: DataFrame, table: str, number_type: str = MONEY_TYPE) -> Da
     Repeated invoice numbers stay as separate rows.  A row with no day count is
     bucketed by its source label but is never overdue.
     """
-    df = dedupe_parsed(raw, AGING_SPEC, table, number_type)
+    df = _dates_to_calendar(parse_export(raw, AGING_SPEC, table, number_type).distinct(), AGING_SPEC)
     days = F.col("days_overdue")
     overdue = F.coalesce(days > F.lit(0), F.lit(False))
     zero = F.lit(0).cast(number_type)

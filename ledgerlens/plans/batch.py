@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
+from ledgerlens.plans.cleaned_layer import CleanedLayer
 from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.csv_tables import read_csv, write_csv
 from ledgerlens.sources.exports import EXPORTS, MissingExportError, export_inventory, export_of_books, read_all_exports, scan_export_books
@@ -195,10 +196,15 @@ def reporting_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, raw: dict[str, DataFrame], root: str, fmt: str) -> tuple[dict, dict]:
     facts = write_cleaned_layer(spark, raw, root)
+    return facts, write_results(facts, root, fmt)
+
+
+def write_results(facts: dict[str, DataFrame], root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Build the fifteen results, write them to ``tables/`` and return them read back."""
     results = build_results(facts, root)
     write_tables({name: results[name] for name in RESULT_NAMES}, f"{root}/{TABLES}", fmt)
-    written = {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt, results[name].schema) for name in RESULT_NAMES}
-    return facts, written
+    spark = results[RESULT_NAMES[0]].sparkSession
+    return {name: read_table(spark, f"{root}/{TABLES}/{name}", fmt, results[name].schema) for name in RESULT_NAMES}
 
 
 def export_layers(spark: SparkSession, source_dir: str, output_root: str | None = None,
@@ -254,13 +260,11 @@ def staging_tables(spark: SparkSession, source_dir: str, database: str | None =
     return reduce(DataFrame.unionByName, parts)
 
 
-def reports_from_workbooks(spark: SparkSession, source_dir: str, output_root: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """``export_layers`` for exports that arrive as Excel workbooks.
+def exports_of_workbooks(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """The six exports of the archived Excel workbooks, decoded once to a folder of this run's own.
 
-    The workbooks are decoded once, to a folder of this run's own.  A sheet without a needed header, or a dataset without any
-    workbook, fails there, before anything under the root changes.
+    A sheet without a needed header, or a dataset without any workbook, fails here.
     """
-    root = output_root or default_output_root(spark, "reports_from_workbooks", source_dir)
     rows = scan_export_books(spark.read.parquet(f"{source_dir.rstrip('/')}/export_books.parquet"))
     decoded = f"{checkpoint_root(spark)}/ledgerlens-books/{uuid.uuid4().hex}"
     write_table(rows, decoded)
@@ -268,7 +272,29 @@ def reports_from_workbooks(spark: SparkSession, source_dir: str, output_root: st
     missing = set(EXPORTS) - {r[0] for r in rows.select("dataset").distinct().collect()}
     if missing:
         raise MissingExportError(f"no workbook holds {sorted(missing)}")
-    return _layers(*_export(spark, {dataset: export_of_books(rows, dataset) for dataset in EXPORTS}, root, fmt))
+    return {dataset: export_of_books(rows, dataset) for dataset in EXPORTS}
+
+
+def reports_from_workbooks(spark: SparkSession, source_dir: str, output_root: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """``export_layers`` for exports that arrive as Excel workbooks; nothing under the root changes before all of them are read."""
+    root = output_root or default_output_root(spark, "reports_from_workbooks", source_dir)
+    return _layers(*_export(spark, exports_of_workbooks(spark, source_dir), root, fmt))
+
+
+def incremental_export_load(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Take the exports of ``source_dir`` into a cleaned layer that holds its archived workbooks, and refresh the results from there.
+
+    Returns how many rows the newer exports added to and removed from each cleaned table.  With a given root, a call after a stopped
+    one goes on from the last finished load; by default each call starts a layer of its own.
+    """
+    root = output_root or f"{default_output_root(spark, 'incremental_export_load', source_dir)}/{uuid.uuid4().hex}"
+    layer = CleanedLayer(spark, root)
+    newer = read_all_exports(spark, source_dir)
+    if layer.changes().isEmpty():
+        layer.take_in(exports_of_workbooks(spark, source_dir), "archive")
+    changes = layer.take_in(newer, "exports")
+    write_results({name: layer.table(name) for name in CLEANED_NAMES}, root)
+    return changes.orderBy("table_name")
 
 
 def publish_dashboard(spark: SparkSession, results: dict[str, DataFrame], root: str, fmt: str = "parquet") -> DataFrame:

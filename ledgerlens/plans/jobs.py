@@ -341,6 +341,11 @@ def export_layers_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.export_layers_csv(spark, source_dir)
 
 
+def incremental_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the exports change in a cleaned layer that holds the archived workbooks."""
+    return batch.incremental_export_load(spark, source_dir)
+
+
 def staging_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return batch.staging_tables(spark, source_dir)
 

@@ -19,12 +19,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.lines import line_hash
 from ledgerlens.operators.clean import SALES_SPEC, derive_sales, parse_export
 from ledgerlens.operators.sales import SUM4, SUM8, asc, dsum, sales_ratios
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import checkpoint_root, path_exists
 from ledgerlens.sources.exports import as_text
 
 # Version of the state's layout; a release that changes parsing or the layout
@@ -48,19 +49,6 @@ class ReplacedFileError(RuntimeError):
     """A file was replaced after it was read, and others are gone that a new start would need."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def _line_hash() -> list[Column]:
-    """Two hashes of a parsed line that collide independently; nulls are told apart by their places."""
-    nulls = F.concat(*(F.isnull(c).cast("int").cast("string") for c in LINE_COLUMNS))
-    return [F.xxhash64(F.lit(salt), nulls, *LINE_COLUMNS).alias(salt) for salt in ("a", "b")]
-
-
 class SalesSummaryStream:
     """State folders and the micro-batch function of one streaming summary."""
 
@@ -72,7 +60,7 @@ class SalesSummaryStream:
     def stored(self, table: str, schema: str) -> DataFrame:
         """A table of the state; empty before its first batch, or if the first write was interrupted."""
         path = f"{self.root}/{table}"
-        return self.spark.read.schema(schema).parquet(path) if _exists(self.spark, path) else self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path) if path_exists(self.spark, path) else self.spark.createDataFrame([], schema)
 
     def _add(self, rows: DataFrame, table: str, batch_id: int, *partitions: str) -> None:
         rows.write.mode("overwrite").partitionBy(*partitions).parquet(f"{self.root}/{table}/batch={batch_id}")
@@ -82,7 +70,7 @@ class SalesSummaryStream:
             self._add(batch.select("_metadata_file.*").distinct(), "files", batch_id)
             batch = batch.drop("_metadata_file")
         lines = parse_export(as_text(batch), SALES_SPEC, "sales_hist").distinct()
-        new = derive_sales(lines.select("*", F.struct(*_line_hash()).alias("key"))).where(F.col("month").isNotNull())
+        new = derive_sales(lines.select("*", F.struct(*line_hash(LINE_COLUMNS)).alias("key"))).where(F.col("month").isNotNull())
         # The batch's months are few, bounded by the date span.
         months = [r[0] for r in new.select("month").distinct().collect()]
         if not months:
@@ -111,7 +99,7 @@ class SalesSummaryStream:
 def _current_state(spark: SparkSession, source_glob: str, state_root: str) -> SalesSummaryStream:
     """The newest state whose files are all as they were when they were read, or a new one."""
     number = 0
-    while _exists(spark, f"{state_root}/{number + 1}"):
+    while path_exists(spark, f"{state_root}/{number + 1}"):
         number += 1
     stream = SalesSummaryStream(spark, f"{state_root}/{number}")
     read = stream.stored("files", FILES).select(*FILE_COLUMNS).distinct()
