@@ -91,7 +91,8 @@ def later_copies(documents: DataFrame, least_words: int, id_column: str = "doc_i
     prefixes = stored(half(prefixes, F.col("start") + F.col("lines") - F.pow(F.lit(2), F.col("level")).cast("long"), "right"))
     place = F.struct(*DOCUMENT, "start")
     interval = ["lines", "left", "right"]
-    firsts = prefixes.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written down, so that adaptive execution can split the interval of a very common line: it doesn't beside an aggregation.
+    firsts = stored(prefixes.groupBy(*interval).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return prefixes.join(firsts, interval).where(~place.eqNullSafe(F.col("first"))).select(*DOCUMENT, "start", "lines")
 
 
