@@ -175,7 +175,8 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
 
     named = classes.join(groups, "node", "left").select("set_1", "set_2", "own", "least_id", F.coalesce("component", "node").alias("node"))
     named = named.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    names = named.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("own").alias("head"))
+    # Written down, so that adaptive execution can split a very large group: it doesn't beside an aggregation.
+    names = stored(named.groupBy("component").agg(F.min("least_id").alias("component_id"), F.min("own").alias("head")))
     named = named.join(names, "component").select("set_1", "set_2", "component_id", "head")
     alone = profile.where("n_shingles = 0").select("doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("first"))
     return (profile.where("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "set_1", "set_2").join(named, ["set_1", "set_2"])
