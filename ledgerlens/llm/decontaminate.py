@@ -6,8 +6,8 @@ over the words that phrases use: other words end a run, as no phrase crosses the
 shorter than every phrase are left out.  All phrases are searched backwards at once, their occurrences are located, and
 overlapping ones merge into spans.  There is no shuffle, so a passage that very many documents share costs no more than another.
 
-The benchmark is shipped in blocks of bounded size; a larger one takes further passes over the
-text within the same narrow stage.
+The benchmark is shipped in blocks of bounded size.  A larger one takes further passes over the text, whose results are written to the
+shared folder in between, so the driver holds one block at a time.
 
 Edge cases: null and empty texts have no words; items without words have no phrase; an item without an id marks
 words but isn't counted or listed; repeated items count once by id; repeated documents are each reported.
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.fm_index import FMIndex
+from ledgerlens.llm.storage import stored
 from ledgerlens.llm.words import PUNCTUATION, small_slices, utf8, word_hashes
 
 BLOCK_CHARACTERS = 8 << 20
@@ -126,21 +127,22 @@ def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[
 def _found(documents: DataFrame, benchmark: DataFrame, window: int, text_column: str, item_column: str, item_text_column: str) -> DataFrame:
     rows = documents.withColumns({"found_text": F.col(text_column), "found_spans": F.lit(None).cast("array<long>"),
                                   "found_items": F.lit(None).cast("array<string>"), "found_words": F.lit(None).cast("long")})
-    for block in _blocks(benchmark, item_column, item_text_column):
+    for number, block in enumerate(_blocks(benchmark, item_column, item_text_column)):
+        if number:
+            rows = stored(rows)  # lets go of the block before
         rows = rows.mapInArrow(_finder(Phrases(block, window)), rows.schema)
     return rows
 
 
 def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 10, id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """``doc_id``, ``n_words``, ``n_hit`` (words inside benchmark windows), ``n_items``, ``items_sha256``, ``contaminated`` and ``spans`` (word ranges, flat)."""
+    """``doc_id``, ``n_words``, ``n_hit`` (words inside benchmark windows), ``n_items``, ``contaminated``, ``items`` (the ids of items found) and ``spans`` (word ranges, flat)."""
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     found = _found(texts, benchmark, window, "text", item_column, item_text_column)
     length = F.aggregate(F.transform("found_spans", lambda x, i: F.when(i % 2 == 0, -x).otherwise(x)), F.lit(0).cast("long"), lambda a, x: a + x)
     return (found.withColumn("n_hit", length)
             .select("doc_id", F.col("found_words").alias("n_words"), "n_hit", F.size("found_items").cast("long").alias("n_items"),
-                    F.sha2(F.array_join(F.array_sort("found_items"), ",").cast("binary"), 256).alias("items_sha256"),
-                    (F.col("n_hit") > 0).alias("contaminated"), F.col("found_spans").alias("spans")))
+                    (F.col("n_hit") > 0).alias("contaminated"), F.array_sort("found_items").alias("items"), F.col("found_spans").alias("spans")))
 
 
 def _cut(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

@@ -75,8 +75,9 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def document_benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words of every document that lie in passages of benchmark items."""
-    return benchmark_overlap(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    """Words of every document that lie in passages of benchmark items, and which items these are, with a checksum of their ids."""
+    rows = benchmark_overlap(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return rows.withColumn("items_sha256", F.sha2(F.array_join("items", ",").cast("binary"), 256))
 
 
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
