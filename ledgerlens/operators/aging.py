@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.aging import bucket_order, normalize_aging_label
+from ledgerlens.functions.arith import safe_divide
 from ledgerlens.operators.sales import dsum
 
 
@@ -102,3 +103,25 @@ def cash_flow_calendar(receivables: DataFrame, payables: DataFrame) -> DataFrame
     months = Window.partitionBy("company").orderBy(F.col("due_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
     return (monthly.withColumn("net_cash", net).withColumn("running_net", F.sum("net_cash").over(months).cast("decimal(38,4)"))
             .orderBy(F.col("company").asc_nulls_last(), F.col("due_month").asc_nulls_last()))
+
+
+def customer_credit_exposure(fact_sales: DataFrame, fact_ar: DataFrame, period: DataFrame) -> DataFrame:
+    """Sales beside open and overdue balances of every customer, and how much of a company's overdue amount the largest hold.
+
+    ``period`` is the one row of ``sales_period``.  Customers are matched by name within a company, null with null; one that is only in
+    sales or only in receivables has 0 for the rest.  Customers with equal overdue amounts have the same cumulative share.
+    """
+    customer = ["company", "customer"]
+    sold = fact_sales.groupBy("company", F.col("cust_name").alias("customer")).agg(dsum("total_idr").alias("revenue_idr"))
+    owed = fact_ar.withColumn("overdue", F.when(F.col("overdue_amount") > 0, F.col("overdue_amount"))).groupBy("company", F.col("card_name").alias("customer")).agg(
+        dsum("outstanding").alias("outstanding"), dsum("overdue").alias("overdue_amount"))
+    both = sold.unionByName(owed, allowMissingColumns=True).groupBy(*customer).agg(*(dsum(c).alias(c) for c in ("revenue_idr", "outstanding", "overdue_amount")))
+    company = Window.partitionBy("company")
+    largest_first = company.orderBy(F.col("overdue_amount").desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = both.withColumns({"total": F.sum("overdue_amount").over(company), "held": F.sum("overdue_amount").over(largest_first)})
+    return (
+        totals.crossJoin(F.broadcast(period.select("period_days")))
+        .select(*customer, "revenue_idr", "outstanding", "overdue_amount", (safe_divide("outstanding", "revenue_idr") * F.col("period_days")).alias("dso_days"),
+                safe_divide("overdue_amount", "total").alias("overdue_share"), safe_divide("held", "total").alias("cumulative_overdue_share"))
+        .orderBy(F.col("company").asc_nulls_last(), F.col("overdue_amount").desc(), F.col("customer").asc_nulls_last())
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import clean_text
-from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, sales
+from ledgerlens.operators import aging, clean, forecast, inventory, kpis, purchases, quality, replacement, sales
 from ledgerlens.sources.exports import EXPORTS
 from ledgerlens.sources.exports import load_exports as _load_exports
 from ledgerlens.sources.exports import read_all_exports, read_export, scan_export_books
@@ -383,3 +383,14 @@ def reports_from_workbooks(spark: SparkSession, source_dir: str) -> DataFrame:
 def cash_flow_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """When open receivables and payables fall due, and the net position they build up."""
     return aging.cash_flow_calendar(fact(spark, source_dir, "fact_ar"), fact(spark, source_dir, "fact_ap"))
+
+
+def customer_credit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which customers tie up cash, and how concentrated the overdue amount is."""
+    facts = batch.shared_facts(spark, read_all_exports(spark, source_dir), ("fact_sales", "fact_ar"))
+    return aging.customer_credit_exposure(facts["fact_sales"], facts["fact_ar"], kpis.sales_period(facts["fact_sales"]))
+
+
+def replacement_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product-line margins at the latest purchase prices."""
+    return replacement.replacement_margin(clean_sales(spark, source_dir), clean_purchases(spark, source_dir))
