@@ -9,6 +9,7 @@ collected: the report is a DataFrame like any other.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from ledgerlens.functions.headers import standardize_columns
 from ledgerlens.functions.parsing import datetime_from_clean, number_from_stripped, strip_number
 from ledgerlens.functions.text import SHEET_NULL_TOKENS, strip_whitespace
 from ledgerlens.operators.clean import EXPORT_SPECS, NUMBER, TEXT
+from ledgerlens.operators.sales import SUM8
 
 MEDIUM = "medium"
 
@@ -86,40 +88,43 @@ def issue_rate(issue_count: Column, records: Column) -> Column:
     return F.coalesce(F.try_divide(issue_count.cast("double"), records.cast("double")), F.lit(0.0))
 
 
-def _check(kind: str, name: str, count: Column, details: str, severity: str) -> tuple:
-    return kind, name, count, details, severity
+def _check(kind: str, name: str, fault: Column, details: str, severity: str, found: Column | None = None, expected: Column | None = None) -> tuple:
+    """A check by its condition for a line at fault, with the value judged and the one it is compared with."""
+    return kind, name, fault, details, severity, found, expected
 
 
 def _table_check_columns(df: DataFrame, table: str, spec: TableChecks) -> list[tuple]:
     sev = spec.severity.get
     checks = []
     for c in df.columns:
-        checks.append(_check(MISSING, f"missing_values:{c}", F.count_if(F.col(c).isNull()),
+        checks.append(_check(MISSING, f"missing_values:{c}", F.col(c).isNull(),
                              f"Null values in column {c}.", sev(MISSING, MEDIUM)))
     for c in spec.dates:
         if c in df.columns:
-            checks.append(_check(DATES, f"invalid_or_missing_date:{c}", F.count_if(F.col(c).isNull()),
+            checks.append(_check(DATES, f"invalid_or_missing_date:{c}", F.col(c).isNull(),
                                  f"Dates in {c} that are missing or could not be parsed.", sev(DATES, MEDIUM)))
     for c in spec.negatives:
         if c in df.columns:
-            checks.append(_check(NEGATIVE, f"negative_values:{c}", F.count_if(F.col(c) < F.lit(0)),
-                                 f"Values below zero in {c}.", sev(NEGATIVE, MEDIUM)))
+            checks.append(_check(NEGATIVE, f"negative_values:{c}", F.col(c) < F.lit(0),
+                                 f"Values below zero in {c}.", sev(NEGATIVE, MEDIUM), F.col(c)))
     if spec.sales_reconciliation:
         qty = F.col("quantity")
         for cur, floor in (("usd", USD_FLOOR), ("idr", IDR_FLOOR)):
             mismatch = tolerance_mismatch(F.col(f"total_{cur}"), qty * F.col(f"price_{cur}"),
                                           RECONCILIATION_REL_TOL, floor)
             checks.append(_check(
-                SALES_RECON, f"sales_total_{cur}_reconciliation", F.count_if(mismatch),
+                SALES_RECON, f"sales_total_{cur}_reconciliation", mismatch,
                 f"total_{cur} differs from quantity x price_{cur} by more than "
-                f"{RECONCILIATION_REL_TOL:.0%} (floor {floor:g}).", sev(SALES_RECON, MEDIUM)))
+                f"{RECONCILIATION_REL_TOL:.0%} (floor {floor:g}).", sev(SALES_RECON, MEDIUM),
+                F.col(f"total_{cur}"), qty * F.col(f"price_{cur}")))
     if spec.aging_reconciliation:
         expected = F.col("doc_total") - F.col("paid_to_date")
         mismatch = tolerance_mismatch(F.col("outstanding"), expected, RECONCILIATION_REL_TOL, IDR_FLOOR)
         checks.append(_check(
-            AGING_RECON, "outstanding_reconciliation", F.count_if(mismatch),
+            AGING_RECON, "outstanding_reconciliation", mismatch,
             f"outstanding differs from doc_total - paid_to_date by more than "
-            f"{RECONCILIATION_REL_TOL:.0%} (floor {IDR_FLOOR:g}).", sev(AGING_RECON, MEDIUM)))
+            f"{RECONCILIATION_REL_TOL:.0%} (floor {IDR_FLOOR:g}).", sev(AGING_RECON, MEDIUM),
+            F.col("outstanding"), expected))
     return checks
 
 
@@ -130,12 +135,12 @@ def table_checks(df: DataFrame, table: str, spec: TableChecks, kinds: tuple[str,
     """
     checks = [c for c in _table_check_columns(df, table, spec) if kinds is None or c[0] in kinds]
     aggs = [F.count(F.lit(1)).alias("records_checked")]
-    aggs += [count.alias(f"c{i}") for i, (_, _, count, _, _) in enumerate(checks)]
+    aggs += [F.count_if(fault).alias(f"c{i}") for i, (_, _, fault, *_) in enumerate(checks)]
     counts = df.agg(*aggs)
     structs = [
         F.struct(F.lit(kind).alias("kind"), F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
                  F.col(f"c{i}").cast("long").alias("issue_count"), F.lit(details).alias("details"))
-        for i, (kind, name, _, details, severity) in enumerate(checks)
+        for i, (kind, name, _, details, severity, *_) in enumerate(checks)
     ]
     rows = None
     if structs:
@@ -282,3 +287,34 @@ def unreadable_values(raw: DataFrame, dataset: str, source_table: str) -> DataFr
     cells = F.filter(F.array(*(unreadable(*c) for c in spec)), lambda x: x["raw_value"].isNotNull())
     return (stripped.select(F.explode(cells).alias("cell")).groupBy("cell.column_name", "cell.value_kind", "cell.raw_value")
             .agg(F.count("*").alias("line_count")).select(F.lit(source_table).alias("source_table"), "column_name", "value_kind", "raw_value", "line_count"))
+
+
+#: What a line at fault is looked up by, and the columns that may hold it.
+LINE_REFERENCES = {
+    "company": (("company",), "string"), "partner": (("cust_name", "card_name"), "string"), "inv_number": (("inv_number",), "string"),
+    "po_number": (("po_number",), "decimal(18,4)"), "item_code": (("item_code",), "string"),
+    # The date of the line itself comes first; receivables and payables go by their invoice date.
+    "line_date": (("inv_date", "doc_date", "movement_date"), "date"),
+}
+
+
+def issue_lines(df: DataFrame, table: str, spec: TableChecks) -> DataFrame:
+    """The lines of one cleaned table behind every issue that ``table_checks`` counts, one row for each check that a line fails."""
+    references = [next((F.col(c) for c in names if c in df.columns), F.lit(None)).cast(kind).alias(name) for name, (names, kind) in LINE_REFERENCES.items()]
+    value = lambda c: (F.lit(None) if c is None else c).cast(SUM8)
+    faults = [F.when(fault, F.struct(F.lit(name).alias("check_name"), value(found).alias("found_value"), value(expected).alias("expected_value")))
+              for _, name, fault, _, _, found, expected in _table_check_columns(df, table, spec)]
+    columns = ["check_name", *LINE_REFERENCES, "found_value", "expected_value"]
+    rows = df.select(*references, F.inline(F.filter(F.array(*faults), lambda x: x.isNotNull()))).select(columns)
+    keys = [k for k in spec.keys if k in df.columns]
+    if keys:
+        repeated = df.groupBy(*(F.col(k).alias(f"_{k}") for k in keys)).count().where("count > 1")
+        same = reduce(Column.__and__, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys))
+        copies = df.join(repeated, same, "left_semi").select(F.lit("duplicate_key_check").alias("check_name"), *references, value(None).alias("found_value"), value(None).alias("expected_value"))
+        rows = rows.unionByName(copies)
+    return rows.select(F.lit(table).alias("table_name"), *columns)
+
+
+def quality_issue_lines(cleaned: dict[str, DataFrame]) -> DataFrame:
+    """The lines behind all issues of the data-quality report."""
+    return reduce(DataFrame.unionByName, (issue_lines(df, name, DEFAULT_CHECKS[name]) for name, df in cleaned.items()))

@@ -394,3 +394,8 @@ def customer_credit_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
 def replacement_margin(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product-line margins at the latest purchase prices."""
     return replacement.replacement_margin(clean_sales(spark, source_dir), clean_purchases(spark, source_dir))
+
+
+def quality_issue_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned lines behind every issue of the data-quality report; each export is cleaned once."""
+    return quality.quality_issue_lines(batch.shared_facts(spark, read_all_exports(spark, source_dir), batch.CLEANED_NAMES))
