@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import duckdb
 from oracle import row_key
+from pyspark.sql import functions as F
 
 from ledgerlens.operators import clean
 from ledgerlens.plans import batch
@@ -36,6 +37,12 @@ def test_csv_reads_back_unchanged(spark, scratch):
     assert headers and set(headers) == {"a,b c,d,e,f,g\n"}
 
 
+def test_csv_files_stay_short_enough_for_one_task(spark, scratch):
+    path = os.path.join(scratch, "long.csv")
+    write_csv(spark.range(0, 450_000, numPartitions=1), path)
+    assert read_csv(spark, path, "id long").groupBy(F.input_file_name()).count().agg(F.max("count"), F.sum("count")).first() == (200_000, 450_000)
+
+
 def test_published_csv_tables_hold_their_queries_rows(spark, small_dir, scratch):
     columns = batch.export_layers_csv(spark, small_dir, scratch).collect()
     tables = {(r.layer, r.table_name) for r in columns}
