@@ -1,6 +1,6 @@
 """Keep the monthly sales summary current while sales lines arrive as a stream.
 
-Sales export files are read with Structured Streaming, one or more files per micro-batch.  The state holds what can be merged:
+Sales export files are read with Structured Streaming, as many files per micro-batch as fit its size.  The state holds what can be merged:
 
 * ``keys``: a 128-bit hash of every line counted so far, by month, so that a copy is known however late it comes;
 * ``sums``: what each batch added to the sums of a company's month;
@@ -32,7 +32,11 @@ from ledgerlens.sources.exports import as_text
 # bumps it so it does not resume from state written by older code.
 STATE_VERSION = "v2"
 
+#: How much a micro-batch reads.  Each batch looks its lines up among those of all earlier ones, so a backlog should take few.
+BYTES_PER_BATCH = 1 << 30
+
 LINE_COLUMNS = [name for name, _ in SALES_SPEC]
+MEASURES = ("quantity", "total_usd", "total_idr", "cogs_idr", "gross_profit_idr")
 SUMMARY_COLUMNS = [
     "company", "month", "quantity_sold", "revenue_usd", "revenue_idr", "cogs_idr", "gross_profit_idr",
     "customer_count", "product_line_count", "invoice_line_count", "avg_selling_price_idr", "gross_margin_pct",
@@ -70,21 +74,25 @@ class SalesSummaryStream:
             self._add(batch.select("_metadata_file.*").distinct(), "files", batch_id)
             batch = batch.drop("_metadata_file")
         lines = parse_export(as_text(batch), SALES_SPEC, "sales_hist").distinct()
-        new = derive_sales(lines.select("*", F.struct(*line_hash(LINE_COLUMNS)).alias("key"))).where(F.col("month").isNotNull())
-        # The batch's months are few, bounded by the date span.
-        months = [r[0] for r in new.select("month").distinct().collect()]
-        if not months:
-            return
-        known = self.stored("keys", KEYS).where(F.col("month").isin(months) & (F.col("batch") < batch_id)).select("month", F.struct("a", "b").alias("key"))
-        fresh = new.join(known, ["month", "key"], "left_anti").persist()
+        new = derive_sales(lines.select("*", *line_hash(LINE_COLUMNS))).where(F.col("month").isNotNull())
+        # Kept, as the months are needed before the look-up of known lines, and parsing is most of the work.
+        new = new.select("company", "month", "cust_name", "product_line", *MEASURES, "a", "b").persist()
+        fresh = new
         try:
+            # The batch's months are few, bounded by the date span.
+            months = [r[0] for r in new.select("month").distinct().collect()]
+            if not months:
+                return
+            known = self.stored("keys", KEYS).where(F.col("month").isin(months) & (F.col("batch") < batch_id)).select("month", "a", "b")
+            fresh = new.join(known, ["month", "a", "b"], "left_anti").persist()
             group = fresh.groupBy("company", "month")
-            self._add(group.agg(*(F.sum(c).alias(c) for c in ("quantity", "total_usd", "total_idr", "cogs_idr", "gross_profit_idr")), F.count("*").alias("lines")), "sums", batch_id)
+            self._add(group.agg(*(F.sum(c).alias(c) for c in MEASURES), F.count("*").alias("lines")), "sums", batch_id)
             self._add(fresh.select("company", "month", "cust_name", "product_line").distinct(), "names", batch_id)
             # Last, so that a batch whose sums are missing is never taken for known.
-            self._add(fresh.select("month", "key.*").repartition("month"), "keys", batch_id, "month")
+            self._add(fresh.select("month", "a", "b").repartition("month"), "keys", batch_id, "month")
         finally:
             fresh.unpersist()
+            new.unpersist()
 
     def result(self) -> DataFrame:
         """The current summary, merged from what all batches added."""
@@ -114,15 +122,16 @@ def _current_state(spark: SparkSession, source_glob: str, state_root: str) -> Sa
 
 
 def run_sales_stream(spark: SparkSession, source_glob: str, state_root: str, fmt: str = "parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Process every sales file available under ``source_glob`` and return the current summary.
 
     Runs with an ``availableNow`` trigger, so it stops once caught up; calling it again later processes only files that arrived since, from
-    the checkpoint.  Files may go once they are read, unless another one is replaced.
+    the checkpoint.  Files may go once they are read, unless another one is replaced.  A micro-batch takes files up to ``BYTES_PER_BATCH``, or
+    ``files_per_batch`` of them.
     """
     stream = _current_state(spark, source_glob, state_root.rstrip("/"))
     schema = spark.read.format(fmt).load(source_glob).schema
-    reader = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).format(fmt).options(**{"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH})
     if fmt == "csv":
         reader = reader.option("header", True)
     query = (

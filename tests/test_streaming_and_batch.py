@@ -50,6 +50,18 @@ def test_stream_with_restart_equals_batch_summary(spark, small_dir, scratch):
     assert rows_of(streamed) == rows_of(expected)
 
 
+def test_a_backlog_of_files_takes_one_batch(spark, small_dir, scratch, monkeypatch):
+    batches = []
+    process = SalesSummaryStream.process_batch
+    monkeypatch.setattr(SalesSummaryStream, "process_batch", lambda self, batch, n: (batches.append(n), process(self, batch, n)))
+    table = pq.read_table(f"{small_dir}/sales_hist.parquet")
+    for k in range(3):
+        pq.write_table(table.slice(k * 40, 60), f"{scratch}/sales_hist_{k}.parquet")
+    got = rows_of(run_sales_stream(spark, f"{scratch}/sales_hist_*.parquet", f"{scratch}/state"))
+    assert batches == [0]
+    assert got == rows_of(sales.monthly_sales_summary(clean.clean_sales(as_text(spark.read.parquet(f"{scratch}/sales_hist_*.parquet")))))
+
+
 def test_replayed_batch_changes_nothing(spark, small_dir, scratch):
     stream = SalesSummaryStream(spark, os.path.join(scratch, "state"))
     raw = spark.read.parquet(f"{small_dir}/sales_hist.parquet")
@@ -83,7 +95,7 @@ def test_default_state_resumes_and_notices_replaced_files(spark, small_dir, scra
     # The first is replaced by the whole export: lines that only the old one had must go, so all is read anew.
     pq.write_table(table.slice(10), f"{scratch}/sales_hist.parquet")
     got = rows_of(sales_stream_monthly_summary(spark, scratch))
-    assert sorted(batches[2:]) == [300, n - 10]
+    assert batches[2:] == [300 + n - 10]
     pq.write_table(pa.concat_tables([table.slice(10), table.slice(half - 50, 300)]), f"{scratch}/whole.parquet")
     whole = sales.monthly_sales_summary(clean.clean_sales(as_text(spark.read.parquet(f"{scratch}/whole.parquet"))))
     assert got == rows_of(whole)
