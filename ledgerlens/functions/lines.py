@@ -10,5 +10,5 @@ from pyspark.sql import functions as F
 
 def line_hash(columns: Sequence[str]) -> list[Column]:
     """Two hashes, ``a`` and ``b``, of a parsed line that collide independently; nulls are told apart by their places."""
-    nulls = F.concat(*(F.isnull(c).cast("int").cast("string") for c in columns))
+    nulls = F.concat(*(F.when(F.isnull(c), "1").otherwise("0") for c in columns))
     return [F.xxhash64(F.lit(salt), nulls, *columns).alias(salt) for salt in ("a", "b")]

@@ -81,18 +81,24 @@ class CleanedLayer:
     def _path(self, table: str) -> str:
         return f"{self.root}/processed/{table}"
 
-    def _new_lines(self, name: str, raw: DataFrame) -> DataFrame:
-        """The distinct lines of an export as a growing table stores them, with their hashes."""
+    def _new_lines(self, name: str, raw: DataFrame, buckets: int) -> DataFrame:
+        """The distinct lines of an export as a growing table stores them, with their hashes.
+
+        Lines are dealt to the table's buckets before copies are removed, so they are shuffled once, and that before columns are derived.
+        """
         dataset, spec, derive = GROWING[name]
-        parsed = clean.product_rows(raw) if name == PRODUCT_ROWS else clean.parse_export(raw, spec, EXPORTS[dataset].table).distinct()
-        return derive(parsed.select("*", *line_hash([c for c, _ in spec])))
+        hashes = line_hash([c for c, _ in spec])
+        if name == PRODUCT_ROWS:
+            return derive(clean.product_rows(raw).select("*", *hashes))
+        parsed = clean.parse_export(raw, spec, EXPORTS[dataset].table).select("*", *hashes)
+        return derive(parsed.repartition(buckets, *HASH).distinct())
 
     def _stored(self, name: str, loads: list[int]) -> DataFrame:
         """What the given loads stored of a table; a load without new lines has no files."""
         reader = self.spark.read
         if name in GROWING:
             headers = ", ".join(f"`{h}` {'long' if h == 'source_row' else 'string'}" for h in EXPORTS[GROWING[name][0]].required)
-            shape = self._new_lines(name, self.spark.createDataFrame([], headers))
+            shape = self._new_lines(name, self.spark.createDataFrame([], headers), 1)
             if not path_exists(self.spark, self._path(name)):
                 return shape.withColumn("load", F.lit(0))
             reader = reader.schema(T.StructType([*shape.schema, T.StructField("load", T.IntegerType())]))
@@ -105,7 +111,7 @@ class CleanedLayer:
 
     def _add_new(self, name: str, raw: DataFrame, load: int, finished: list[int], buckets: int) -> None:
         """Store the lines of an export that no finished load had."""
-        lines = self._new_lines(name, raw)
+        lines = self._new_lines(name, raw, buckets)
         fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in lines.schema)
         # The catalog entry only tells Spark about the buckets; the files belong to the layer and outlive it.
         table = f"cleaned_layer_{uuid.uuid4().hex}"

@@ -89,7 +89,7 @@ def test_stored_lines_are_not_shuffled(spark, small_dir, scratch, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     stored = plans[0][plans[0].rindex("\n   +- Sort") :]
-    assert "Bucketed: true" in stored and "Exchange" not in stored and plans[0].count("Exchange hashpartitioning") == 2
+    assert "Bucketed: true" in stored and "Exchange" not in stored and plans[0].count("Exchange hashpartitioning") == 1
 
 
 def test_exports_join_the_archived_workbooks(spark, small_dir, scratch):

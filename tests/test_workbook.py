@@ -3,8 +3,9 @@ import zipfile
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from ledgerlens.sources.workbook import _book_decoder, column_index, read_workbook_rows, workbook_scan
+from ledgerlens.sources.workbook import _book_decoder, column_index, decode_sheet, read_books, read_workbook_rows, workbook_scan
 
 
 def cell_ref(col: int, row: int) -> str:
@@ -77,3 +78,30 @@ def test_a_long_sheet_comes_in_small_batches(scratch):
     assert max(b.num_rows for b in batches) <= 2000
     rows = [r for b in batches for r in b.to_pylist()]
     assert [(r["row_number"], dict(r["cells"])) for r in rows] == [(n + 2, {"company": f"PT {n}", "quantity": str(n)}) for n in range(5000)]
+
+
+def test_workbooks_of_one_file_are_dealt_to_many_tasks(spark, scratch):
+    # Made-up workbooks for the test.
+    write_xlsx(path := os.path.join(scratch, "one.xlsx"), "Sales", [["Company"], ["PT A"]])
+    with open(path, "rb") as f:
+        content = f.read()
+    spark.createDataFrame([(n, f"{n}.xlsx", content) for n in range(60)], "book_id long, file_name string, content binary").coalesce(1).write.parquet(table := os.path.join(scratch, "books"))
+    rows = read_books(spark.read.parquet(table), {"Sales": ("sales", frozenset({"company"}))})
+    per_task = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 60 and len(per_task) > 1
+
+
+def test_cells_in_every_form(scratch):
+    # A made-up sheet: text in runs, a formula, an error, empty cells, gaps, cells and rows without references, and indentation.
+    write_xlsx(path := os.path.join(scratch, "forms.xlsx"), "Sales", [["shared"]], shared=True)
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sheet = f"""<x:worksheet xmlns:x="{main}"><x:sheetData>
+      <x:row r="2"><x:c r="B2" t="inlineStr"><x:is><x:r><x:t>a &amp; </x:t></x:r> <x:r><x:t>b</x:t></x:r></x:is></x:c><x:c r="AA2" t="s"><x:v>0</x:v></x:c></x:row>
+      <x:row><x:c><x:f>1+1</x:f><x:v>2</x:v></x:c><x:c/><x:c t="e"><x:v>#N/A</x:v></x:c><x:c><x:v/></x:c><x:c t="inlineStr"/></x:row>
+      <x:row r="9"/></x:sheetData></x:worksheet>"""
+    with zipfile.ZipFile(path) as old, zipfile.ZipFile(new := os.path.join(scratch, "new.xlsx"), "w") as z:
+        for name in old.namelist():
+            z.writestr(name, sheet if name.endswith("sheet2.xml") else old.read(name))
+    with open(new, "rb") as f:
+        rows = list(decode_sheet(f.read(), "Sales"))
+    assert rows == [(2, [None, "a & b", *[None] * 24, "shared"]), (3, ["2", None, "#N/A", None, ""]), (9, [])]
