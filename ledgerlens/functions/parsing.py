@@ -58,14 +58,17 @@ def parse_number(c: Column | str, data_type: str = MONEY_TYPE) -> Column:
 def datetime_from_clean(s: Column | str) -> Column:
     """Read cleaned date text (trimmed, null tokens removed) as a zone-less timestamp.
 
-    In order: a number in [1, 80000] is an Excel serial; an ISO date or date-time;
-    ``M/d/yyyy``; ``yyyyMMdd``.  Anything else, impossible calendar dates included,
-    is null.  ``s`` should be a column reference: the expression refers to it many
-    times.
+    An ISO date or date-time; a number in [1, 80000], which is an Excel serial;
+    ``M/d/yyyy``; ``yyyyMMdd``, unless it is such a serial.  Anything else, impossible
+    calendar dates included, is null.  ``s`` should be a column reference: the
+    expression refers to it many times.
+
+    ISO dates come first because most cells hold one, and only text that looks like a
+    number is cast to one: a failed cast costs more than all the patterns together.
     """
     s = _col(s)
-    serial = s.try_cast("decimal(22,10)")
-    is_serial = s.rlike(NUMBER_PATTERN) & serial.between(SERIAL_MIN, SERIAL_MAX)
+    serial = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(22,10)"))
+    is_serial = serial.between(SERIAL_MIN, SERIAL_MAX)
     serial_ts = F.timestamp_add(
         "MICROSECOND",
         F.round(serial * F.lit(MICROS_PER_DAY)).cast("bigint"),
@@ -84,8 +87,8 @@ def datetime_from_clean(s: Column | str) -> Column:
         F.regexp_extract(s, COMPACT_DATE_PATTERN, 3),
     )
     return (
-        F.when(is_serial, serial_ts)
-        .when(s.rlike(ISO_DATE_PATTERN) | s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
+        F.when(s.rlike(ISO_DATE_PATTERN) | s.rlike(ISO_DATETIME_PATTERN), s.try_cast("timestamp_ntz"))
+        .when(is_serial, serial_ts)
         .when(s.rlike(US_DATE_PATTERN), us_iso.try_cast("timestamp_ntz"))
         .when(s.rlike(COMPACT_DATE_PATTERN), compact_iso.try_cast("timestamp_ntz"))
         .otherwise(F.lit(None).cast("timestamp_ntz"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.aging import aging_bucket, bucket_order, normalize_aging_label
 from ledgerlens.functions.arith import safe_divide, tolerance_mismatch
 from ledgerlens.functions.headers import HeaderCollisionError, column_name, header_mapping
-from ledgerlens.functions.parsing import parse_datetime, parse_number
+from ledgerlens.functions.parsing import ISO_DATE_PATTERN, datetime_from_clean, parse_datetime, parse_number
 from ledgerlens.functions.text import clean_text, sheet_null
 
 
@@ -130,3 +130,13 @@ def test_csv_export_reads_as_text_with_tokens(spark, scratch):
         f.write("Company,PONumber\nC,1\n")
     with pytest.raises(MissingColumnError):
         read_export(spark, scratch, "purchases", fmt="csv")
+
+
+def test_only_numbers_are_cast_to_serials(spark):
+    """A failed cast is slow, and most cells hold ISO dates."""
+    values = ["2024-03-15", "00045366", "20240315", "3/5/2024", "2024-03-15T06:00", "45366.5", "12d", None]
+    df = one_col(spark, values).select(datetime_from_clean("v").alias("d"))
+    day = dt.datetime(2024, 3, 15)
+    assert [r.d for r in df.collect()] == [day, day, day, dt.datetime(2024, 3, 5), day.replace(hour=6), day.replace(hour=12), None, None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index(ISO_DATE_PATTERN) < plan.index("decimal(22,10)")
