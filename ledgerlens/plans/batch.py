@@ -311,7 +311,12 @@ def dashboard_bundle(spark: SparkSession, source_dir: str, output_root: str | No
     """Publish the nine dashboard datasets under their sheet names."""
     root = output_root or default_output_root(spark, "dashboard_bundle", source_dir)
     facts = write_cleaned_layer(spark, read_all_exports(spark, source_dir), root)
-    return publish_dashboard(spark, build_results(facts, root), root, fmt)
+    results = build_results(facts, root)
+    # Two sheets show the KPIs; they are computed once.
+    written = f"{root}/work/working_capital_kpis"
+    write_table(results["working_capital_kpis"], written)
+    results["working_capital_kpis"] = read_table(spark, written)
+    return publish_dashboard(spark, results, root, fmt)
 
 
 def register_views(spark: SparkSession, facts: dict[str, DataFrame]) -> list[str]:

@@ -141,6 +141,14 @@ def test_run_all_reports_writes_and_reruns_identically(spark, small_dir, scratch
     assert rows_of(spark.read.parquet(f"{out['tables'].path}/data_quality_report")) == before
 
 
+def test_the_dashboard_computes_the_kpis_once(spark, small_dir, scratch, monkeypatch):
+    results = {}
+    monkeypatch.setattr(batch, "publish_dashboard", lambda spark, built, root, fmt: results.update(built))
+    batch.dashboard_bundle(spark, small_dir, scratch)
+    files = results["working_capital_kpis"].inputFiles()
+    assert files and all("/work/working_capital_kpis/" in f for f in files)
+
+
 def test_sql_views_match_their_queries(spark, small_dir):
     counts = {r.view_name: r.row_count for r in batch.sql_views(spark, small_dir).collect()}
     assert len(counts) == 15
