@@ -19,6 +19,7 @@ repeated rows are packed each by itself; equal scores go to the earlier document
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -30,32 +31,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.storage import stored
-from ledgerlens.llm.words import WHITE_SPACE, small_slices, utf8
+from ledgerlens.llm.words import small_slices
 from ledgerlens.llm.worker_cache import kept_in_worker
 
 SHARD_TOKENS = 1 << 20
 #: Entries of the table of document counts, as a power of two.
 TERM_BITS = 18
 K1, B = 1.2, 0.75
-#: Where a byte-level vocabulary splits text before joining bytes.
-SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
-#: Bytes of a run of words or of white space from which the quick encoder's split pattern and pair search get slow.
-LONG_RUN = 1000
-
-
-def rows_with_long_runs(raw: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Whether each text has a word or a gap of ``LONG_RUN`` bytes."""
-    gap = WHITE_SPACE[raw]
-    edges = np.union1d(np.flatnonzero(gap[1:] != gap[:-1]) + 1, rows)
-    out = np.zeros(len(rows), bool)
-    out[np.searchsorted(rows, edges[:-1][np.diff(edges) >= LONG_RUN], "right") - 1] = True
-    return out[:-1]
-
-
-def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]:
+WEIGHT_GRID = 1 << 20
+#: Documents of a shard up to which a table of all their pairs is small (32 MB).
+MOST_PAIRED = 2048
+#: Where a byte-level vocabulary splits text before joining bytes, if no gap has more than two white-space characters.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+#: The same for any gap: all but its last character stay together. Looking ahead makes it slower.
+SPLIT_AT_GAPS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: A gap from which looking ahead gets slow.
+LONG_GAP = re.compile(r"\s{1000}")
+
+
+def byte_level_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     """Token ids of a text as the ``tokenizers`` library gives them for a byte-level BPE file.
 
-    Its vocabulary is run by ``tiktoken``, which gives the same ids in a fraction of the time; texts with very long runs go to ``tokenizers``.
+    Its vocabulary is run by ``tiktoken``, which gives the same ids in a fraction of the time; texts with very long gaps go to ``tokenizers``.
     """
     import tiktoken
     import tokenizers
@@ -66,13 +63,17 @@ def byte_level_encoder(tokenizer_file: str) -> Callable[[str, bool], np.ndarray]
     byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(x for x in range(256) if x not in shown)}
     special = {x["content"]: x["id"] for x in content["added_tokens"]}
     ranks = {bytes(map(byte.__getitem__, text)): i for text, i in content["model"]["vocab"].items() if text not in special}
-    quick = tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-
-    def encode(text: str, long_runs: bool) -> np.ndarray:
-        if long_runs:
-            exact = kept_in_worker(tokenizers.Tokenizer.from_file, tokenizer_file)
-            return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
-        return quick.encode_to_numpy(text, allowed_special="all")
+    quick, careful = (tiktoken.Encoding("byte_level", pat_str=x, mergeable_ranks=ranks, special_tokens=special) for x in (SPLIT, SPLIT_AT_GAPS))
+    # A special token ends the text before it, and a gap at the end stays whole.
+    wide_gap = re.compile("|".join([r"\s\s(?:\s|\Z", *map(re.escape, special)]) + ")")
+
+    def encode(text: str) -> np.ndarray:
+        if not wide_gap.search(text):
+            return quick.encode_to_numpy(text, allowed_special="all")
+        if not LONG_GAP.search(text):
+            return careful.encode_to_numpy(text, allowed_special="all")
+        exact = kept_in_worker(tokenizers.Tokenizer.from_file, tokenizer_file)
+        return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
     return encode
 
@@ -92,30 +93,70 @@ class CorpusTerms:
         return rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / self.mean))
 
 
+def document_terms(ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(document, term, how often it occurs there), by document and term.
+
+    A document's terms are its pairs of neighbouring tokens, which are about as telling as words, as entries of a table of fixed size.
+    """
+    sizes = np.array([len(x) for x in ids])
+    tokens = np.concatenate(ids).astype(np.uint64)
+    term = tokens * np.uint64(0x9E3779B97F4A7C15)
+    term[:-1] += tokens[1:] * np.uint64(0xBF58476D1CE4E5B9)
+    term >>= np.uint64(64 - TERM_BITS)
+    last = np.cumsum(sizes) - 1
+    term[last[sizes == 1]] = 0
+    paired = np.ones(len(term), bool)
+    paired[last[sizes > 1]] = False
+    key = (term.view(np.int64) | np.repeat(np.arange(len(ids)) << TERM_BITS, sizes))[paired]
+    key.sort()
+    first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    return key[first] >> TERM_BITS, key[first] & ((1 << TERM_BITS) - 1), np.diff(first, append=len(key))
+
+
 class LexicalIndex:
-    """BM25 over the terms of a shard's documents, weighted by the whole corpus."""
+    """BM25 over the terms of a shard's documents, weighted by the whole corpus.
+
+    Terms of many of the documents are summed for all pairs of documents by one matrix product, the others from lists of their documents.
+    """
 
     def __init__(self, ids: list[np.ndarray], corpus: CorpusTerms):
-        n, lengths = len(ids), np.array([len(x) for x in ids], float)
-        tokens, counts = zip(*(np.unique(pairs(x), return_counts=True) for x in ids))
-        docs, token = np.repeat(np.arange(n), [len(x) for x in tokens]), np.concatenate(tokens)
-        weight = corpus.weights(token, np.concatenate(counts), lengths[docs])
+        self.n = len(ids)
+        docs, term, counts = document_terms(ids)
+        # On a grid of binary fractions sums are exact, so equal documents score equally in whatever order they are added.
+        weight = np.round(corpus.weights(term, counts, np.array([len(x) for x in ids], float)[docs]) * WEIGHT_GRID) / WEIGHT_GRID
         told = weight > 0
-        docs, weight, term = docs[told], weight[told], token[told]
-        by = np.argsort(term, kind="stable")
-        self.docs, self.weight = docs[by], weight[by]
-        many = np.bincount(term, minlength=1 << TERM_BITS)
-        self.end = np.cumsum(many)
-        self.begin = self.end - many
-        self.terms = np.split(term, np.searchsorted(docs, np.arange(1, n)))
-        self.n = n
+        docs, term, weight = docs[told], term[told], weight[told]
+        self.shared = None
+        if self.n <= MOST_PAIRED:
+            wide = np.bincount(term, minlength=1 << TERM_BITS) >= max(2, self.n / 8)
+            own = wide[term]
+            table = np.zeros((self.n, wide.sum()))
+            table[docs[own], (np.cumsum(wide) - 1)[term[own]]] = weight[own]
+            self.shared = (table > 0).astype(float) @ table.T
+            docs, term, weight = docs[~own], term[~own], weight[~own]
+        self.terms = np.split(term, np.searchsorted(docs, np.arange(1, self.n)))
+        by = np.sort(term << 32 | np.arange(len(term))) & 0xFFFFFFFF
+        self._list(docs[by], term[by], weight[by])
+
+    def _list(self, docs: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        self.docs, self.term, self.weight = docs, term, weight
+        self.many = np.bincount(term, minlength=1 << TERM_BITS)
+        self.begin = np.cumsum(self.many) - self.many
+
+    def keep(self, some: np.ndarray) -> None:
+        """Leave the other documents, whose scores no longer matter, out of the lists."""
+        kept = some[self.docs]
+        self._list(self.docs[kept], self.term[kept], self.weight[kept])
 
     def scores(self, doc: int) -> np.ndarray:
-        """Every document's score for the distinct words of one document."""
-        begin, end = self.begin[self.terms[doc]], self.end[self.terms[doc]]
-        count = end - begin
-        at = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-        return np.bincount(self.docs[at], self.weight[at], self.n)
+        """Every document's score for the distinct terms of one document; right for those still listed."""
+        terms = self.terms[doc]
+        count = self.many[terms]
+        end = np.cumsum(count)
+        at = np.repeat(self.begin[terms] - end + count, count)
+        at += np.arange(len(at))
+        scores = np.bincount(self.docs[at], self.weight[at], self.n)
+        return scores if self.shared is None else scores + self.shared[doc]
 
 
 def best_first(scores: np.ndarray, some: int = 32) -> Iterator[int]:
@@ -132,6 +173,7 @@ def best_first(scores: np.ndarray, some: int = 32) -> Iterator[int]:
 def packed_order(index: LexicalIndex, lengths: list[int], window: int) -> list[int]:
     """Documents in the order in which they fill the windows."""
     unused, order, fill, following = np.ones(len(lengths), bool), [], 0, 0
+    listed = len(lengths)
     while len(order) < len(lengths):
         while order and not unused[following]:
             following += 1
@@ -142,6 +184,9 @@ def packed_order(index: LexicalIndex, lengths: list[int], window: int) -> list[i
             fill = (fill + lengths[seed]) % window
             if not fill:
                 continue
+        if len(lengths) - len(order) < 0.7 * listed:  # used documents need no scores
+            listed = len(lengths) - len(order)
+            index.keep(unused)
         scores = np.where(unused, index.scores(seed), -1)
         for doc in best_first(scores):
             if not unused[doc]:
@@ -179,13 +224,6 @@ def id_type(tokenizer_file: str, end_id: int) -> str:
     return "<u2" if most < 1 << 16 else "<u4"
 
 
-def pairs(ids: np.ndarray) -> np.ndarray:
-    """The terms of a document: its pairs of neighbouring tokens, which are about as telling as words, as entries of a table of fixed size."""
-    if len(ids) < 2:
-        return np.zeros(len(ids), np.int32)
-    return ((ids[:-1].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + ids[1:].astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - TERM_BITS)).astype(np.int32)
-
-
 def _as_bytes(ids: list[np.ndarray], kind: str) -> pa.Array:
     """Lists of token ids as one binary value each, which Spark moves much faster than arrays."""
     flat = np.concatenate(ids).astype(kind)
@@ -201,8 +239,7 @@ def _tokenized(tokenizer_file: str, end_id: int, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = kept_in_worker(byte_level_encoder, tokenizer_file)
         for batch in small_slices(batches, "text", 1 << 20):
-            long = rows_with_long_runs(*utf8(batch.column("text")))
-            ids = [np.append(encode(x or "", y), np.uint32(end_id)) for x, y in zip(batch.column("text").to_pylist(), long)]
+            ids = [np.append(encode(x or ""), np.uint32(end_id)) for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("own"), _as_bytes(ids, kind)], ["doc_id", "own", "ids"])
 
     return run
@@ -213,7 +250,7 @@ def _term_spread(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.Re
     spread, documents, length = np.zeros(0, np.int64), 0, 0
     for batch in small_slices(batches, "ids"):
         ids = _from_bytes(batch.column("ids"), kind)
-        own = np.bincount(np.concatenate([np.unique(pairs(x)) for x in ids]), minlength=len(spread))
+        own = np.bincount(document_terms(ids)[1], minlength=len(spread))
         own[: len(spread)] += spread
         spread, documents, length = own, documents + len(ids), length + sum(map(len, ids))
     tokens = np.flatnonzero(spread)
@@ -225,20 +262,28 @@ def _term_spread(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.Re
 def _placer(corpus: CorpusTerms, kind: str):
     fill = int(np.ceil(SHARD_TOKENS / corpus.mean))  # about as many documents as a shard holds
 
-    def place(ids: np.ndarray, own: int) -> tuple[int, int, int]:
-        """(heaviest term that can fill a shard, part of its documents, heaviest rarer term)"""
-        tokens, counts = np.unique(pairs(ids), return_counts=True)
-        spread, weight = corpus.spread[tokens], corpus.weights(tokens, counts, len(ids))
-        wide, rare = np.where(spread >= fill, weight, -1), np.where((spread > 1) & (spread < fill), weight, -1)
-        first, second = wide.argmax(), rare.argmax()
-        lead, many = (int(tokens[first]), int(spread[first])) if wide[first] >= 0 else (-1, corpus.documents)
-        second = int(tokens[second]) if rare[second] >= 0 else -1
-        return lead, (own if second < 0 else second) % -(-many // fill), second
+    def places(ids: list[np.ndarray], own: np.ndarray) -> list[np.ndarray]:
+        """Each document's heaviest term that can fill a shard, part of that term's documents, and heaviest rarer term."""
+        docs, term, counts = document_terms(ids)
+        spread, weight = corpus.spread[term], corpus.weights(term, counts, np.array([len(x) for x in ids])[docs])
+        every = np.arange(len(ids))
+        begin = np.searchsorted(docs, every)
+
+        def heaviest(some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """The first of each document's heaviest terms among some, and whether it has one."""
+            own_weight = np.where(some, weight, -1)
+            best = np.flatnonzero(own_weight == np.maximum.reduceat(own_weight, begin)[docs])
+            at = best[np.searchsorted(docs[best], every)]
+            return at, own_weight[at] >= 0
+
+        (first, wide), (second, rare) = heaviest(spread >= fill), heaviest((spread > 1) & (spread < fill))
+        many = np.where(wide, spread[first], corpus.documents)
+        return [np.where(wide, term[first], -1), np.where(rare, term[second], own) % -(-many // fill), np.where(rare, term[second], -1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "ids"):
-            places = np.array([place(*x) for x in zip(_from_bytes(batch.column("ids"), kind), batch.column("own").to_pylist())], np.int64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(places[:, k].copy()) for k in range(3))], [*batch.schema.names, "lead", "part", "second"])
+            found = places(_from_bytes(batch.column("ids"), kind), batch.column("own").to_numpy())
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, found)], [*batch.schema.names, "lead", "part", "second"])
 
     return run
 
